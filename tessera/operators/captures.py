@@ -142,30 +142,37 @@ def walk_pagination(starts: DataFrame, good_lists: DataFrame, next_links: DataFr
     number and cycles end.  Rounds continue until nothing new is reached; a
     non-null ``max_pages`` stops a seed at that page number.
     """
-    visited = (starts.filter(F.col("list_url").isNotNull())
-               .select("seed_id", "layout", "list_url", F.lit(1).alias("page_no"), "max_pages")
-               .dropDuplicates(["seed_id", "list_url"]))
-    visited = visited.filter(F.col("max_pages").isNull() | (F.col("max_pages") >= 1)).checkpoint()
-    level = visited
-    # Both inputs are read every round: materialise them once.
-    gl = good_lists.select("layout", F.col("request_url").alias("list_url"), "page_id").checkpoint()
-    links = next_links.select("page_id", F.col("target_url").alias("next_url")).checkpoint()
+    level = (starts.filter(F.col("list_url").isNotNull()
+                           & (F.col("max_pages").isNull() | (F.col("max_pages") >= 1)))
+             .select("seed_id", "layout", "list_url", F.lit(1).alias("page_no"), "max_pages")
+             .dropDuplicates(["seed_id", "list_url"]).checkpoint())
+    # The link graph between good list pages, built once: (layout, list_url) -> next_url.
+    gl = good_lists.select("layout", F.col("request_url").alias("list_url"), "page_id")
+    edges = (gl.join(next_links.select("page_id", F.col("target_url").alias("next_url")),
+                     "page_id")
+             .filter(F.col("next_url").isNotNull())
+             .select("layout", "list_url", "next_url").distinct().checkpoint())
+    levels = [level]
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
         rounds += 1
-        nxt = (level.join(gl, ["layout", "list_url"])
-               .join(links, "page_id")
+        seen = levels[0].select("seed_id", "list_url")
+        for lv in levels[1:]:
+            seen = seen.unionByName(lv.select("seed_id", "list_url"))
+        nxt = (level.join(edges, ["layout", "list_url"])
                .select("seed_id", "layout", F.col("next_url").alias("list_url"),
                        (F.col("page_no") + 1).alias("page_no"), "max_pages")
-               .filter(F.col("list_url").isNotNull()
-                       & (F.col("max_pages").isNull() | (F.col("page_no") <= F.col("max_pages"))))
+               .filter(F.col("max_pages").isNull() | (F.col("page_no") <= F.col("max_pages")))
                .dropDuplicates(["seed_id", "list_url"])
-               .join(visited.select("seed_id", "list_url"), ["seed_id", "list_url"], "left_anti")
+               .join(seen, ["seed_id", "list_url"], "left_anti")
                .checkpoint())
         if nxt.isEmpty():
             break
-        visited = visited.unionByName(nxt).checkpoint()
+        levels.append(nxt)
         level = nxt
+    visited = levels[0]
+    for lv in levels[1:]:
+        visited = visited.unionByName(lv)
     return (visited.join(gl, ["layout", "list_url"], "left")
             .select("seed_id", "list_url", F.col("page_no").cast("int").alias("page_no"),
                     "page_id"))

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ledger as ops
-from tessera.operators.ordering import add_row_index
 from tessera.session import new_run_dir
 from tessera.sources.ledger import (Ledger, read_ledger, read_postings_snapshot,
                                     write_postings, write_trace)
@@ -43,24 +42,29 @@ def _matched(ledger: Ledger, date_from: dt.date) -> DataFrame:
 
 
 def _trace_rows(lines: DataFrame, run_id: str, started: float) -> DataFrame:
-    """Shape audit lines as trace-table rows, numbered in company-name order."""
+    """Shape audit lines as trace-table rows, ids increasing in company-name order.
+
+    The lines are range-sorted by (company name, company, line kind, posting)
+    and numbered with ``monotonically_increasing_id``, which increases along
+    that order without gathering the lines in one task.
+    """
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    ordered = add_row_index(
-        lines, [F.col("name"), F.col("company"), F.col("kind_order"),
-                F.col("posting_rn").asc_nulls_first()], name="line_no")
     run_line = lines.sparkSession.createDataFrame(
         [(None, None, None, "run", None, "elapsed", None)],
         "company bigint, name string, data1 string, line_kind string, posting_rn bigint, "
         "text string, kind_order int")
     elapsed = time.time() - started
-    return (ordered.unionByName(run_line.withColumn("line_no", F.lit(-1).cast("bigint")))
-            .select(F.lit(run_id).alias("run_id"), F.col("line_no").alias("rn"),
-                    F.lit(now.date()).alias("date_stamp"),
-                    F.lit(now).cast("timestamp_ntz").alias("time_stamp"),
-                    F.lit(JOB_NAME).alias("data"), "data1", F.col("text").alias("data2"),
-                    F.when(F.col("line_kind") == "run", F.lit(elapsed)).cast("double")
-                    .alias("elapsed_time"),
-                    "company", "name", "line_kind", "kind_order", "posting_rn"))
+    ordered = (lines.unionByName(run_line)
+               .orderBy(F.col("name").asc_nulls_last(), "company", "kind_order",
+                        F.col("posting_rn").asc_nulls_first())
+               .withColumn("line_no", F.monotonically_increasing_id()))
+    return ordered.select(
+        F.lit(run_id).alias("run_id"), F.col("line_no").alias("rn"),
+        F.lit(now.date()).alias("date_stamp"),
+        F.lit(now).cast("timestamp_ntz").alias("time_stamp"),
+        F.lit(JOB_NAME).alias("data"), "data1", F.col("text").alias("data2"),
+        F.when(F.col("line_kind") == "run", F.lit(elapsed)).cast("double").alias("elapsed_time"),
+        "company", "name", "line_kind", "kind_order", "posting_rn")
 
 
 def backfill_units(ledger: Ledger, out_dir: str, date_from: dt.date = DATE_FROM,

@@ -69,11 +69,13 @@ def write_postings(postings: DataFrame, path: str, mode: str = "errorifexists")
     """Write a postings snapshot partitioned by company.
 
     Each company is its own partition folder, so one company can be redone
-    alone with a dynamic partition overwrite (``mode="overwrite"``).  No
-    shuffle is added: every task writes the companies it holds, which keeps a
-    company that owns a large share of the rows spread over many tasks.
+    alone with a dynamic partition overwrite (``mode="overwrite"``).  Rows
+    are range-partitioned on (company, rn) first: each task then holds one
+    contiguous slice, so a company owning a large share of the postings is
+    split over many tasks, and the file count stays near the task count
+    instead of tasks times companies.
     """
-    (postings.select(*POSTING_COLUMNS).write.mode(mode)
+    (postings.select(*POSTING_COLUMNS).repartitionByRange("company", "rn").write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("company").parquet(path))
 
