@@ -130,41 +130,41 @@ def resolve_links(parsed: DataFrame) -> DataFrame:
                     resolve_url(F.col("url"), F.col("href")).alias("absolute_url")))
 
 
-def walk_pagination(starts: DataFrame, good_lists: DataFrame, next_links: DataFrame,
-                    max_rounds: int | None = None) -> DataFrame:
+def walk_pagination(starts: DataFrame, good_lists: DataFrame, next_links: DataFrame) -> DataFrame:
     """List pages reachable from each seed by next links, breadth first.
 
     ``starts``: (seed_id, layout, list_url, max_pages) page 1 of each seed;
     ``good_lists``: (layout, request_url, page_id) first good list captures;
-    ``next_links``: (page_id, target_url).  Each round joins the newest pages
-    to their captures and links and drops URLs the seed already reached
-    (anti-join), so every URL appears once per seed at its smallest page
-    number and cycles end.  Rounds continue until nothing new is reached; a
-    non-null ``max_pages`` stops a seed at that page number.
+    ``next_links``: (page_id, target_url).  The link graph between good list
+    pages is built once.  Each round joins the newest level to the graph and
+    drops URLs the seed already reached (anti-join against all earlier
+    levels), so every URL appears once per seed at its smallest page number
+    and cycles end; a non-null ``max_pages`` stops a seed at that page
+    number.  Rounds repeat until nothing new is reached, so depth is
+    unbounded.  Every level is checkpointed, so later rounds read it as a
+    plain scan and the plan stays linear in the number of levels.
     """
+    key = ["seed_id", "list_url"]
     level = (starts.filter(F.col("list_url").isNotNull()
                            & (F.col("max_pages").isNull() | (F.col("max_pages") >= 1)))
              .select("seed_id", "layout", "list_url", F.lit(1).alias("page_no"), "max_pages")
-             .dropDuplicates(["seed_id", "list_url"]).checkpoint())
-    # The link graph between good list pages, built once: (layout, list_url) -> next_url.
+             .dropDuplicates(key).checkpoint())
     gl = good_lists.select("layout", F.col("request_url").alias("list_url"), "page_id")
     edges = (gl.join(next_links.select("page_id", F.col("target_url").alias("next_url")),
                      "page_id")
              .filter(F.col("next_url").isNotNull())
              .select("layout", "list_url", "next_url").distinct().checkpoint())
     levels = [level]
-    rounds = 0
-    while max_rounds is None or rounds < max_rounds:
-        rounds += 1
-        seen = levels[0].select("seed_id", "list_url")
+    while True:
+        seen = levels[0].select(*key)
         for lv in levels[1:]:
-            seen = seen.unionByName(lv.select("seed_id", "list_url"))
+            seen = seen.unionByName(lv.select(*key))
         nxt = (level.join(edges, ["layout", "list_url"])
                .select("seed_id", "layout", F.col("next_url").alias("list_url"),
                        (F.col("page_no") + 1).alias("page_no"), "max_pages")
                .filter(F.col("max_pages").isNull() | (F.col("page_no") <= F.col("max_pages")))
-               .dropDuplicates(["seed_id", "list_url"])
-               .join(seen, ["seed_id", "list_url"], "left_anti")
+               .dropDuplicates(key)
+               .join(seen, key, "left_anti")
                .checkpoint())
         if nxt.isEmpty():
             break
