@@ -54,6 +54,15 @@ def widen_attributes(products: DataFrame, key_order: DataFrame, fixed: list[str]
     return products.select(*cols), keys
 
 
+def combine_catalogs(*catalogs: DataFrame) -> DataFrame:
+    """Append product records of several seeds or layouts; key sets may differ
+    (missing columns become null) and repeated records stay."""
+    out = catalogs[0]
+    for df in catalogs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def stamp_export_date(df: DataFrame, day: dt.date | None = None) -> DataFrame:
     """Add the run date as the last column (today by default)."""
     return df.withColumn("export_date", F.lit(day) if day else F.current_date())

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tessera.functions.html import Selector
 from tessera.functions.keys import unique_keys
+from tessera.functions.numbers import parse_number
 from tessera.functions.text import strip_unicode
 from tessera.functions.urls import resolve_url, strip_fragment
 from tessera.functions.xpath import all_text, first_value, first_values, has_class, text_nodes
 from tessera.operators.html_fragments import fragment_of, fragments_of
+from tessera.operators.ordering import add_row_index
 
 PRODUCT_TYPE = "http://schema.org/Product"
 BREADCRUMB_TYPE = "http://schema.org/BreadcrumbList"
@@ -228,3 +230,30 @@ def join_details_inner(distinct_urls: DataFrame, details: DataFrame) -> DataFram
                        *[c for c in details.columns if c in ("attrs",)])
     return (distinct_urls.join(d, "product_url")
             .withColumnRenamed("page_id", "card_page_id"))
+
+
+def list_page_header(good_lists: DataFrame) -> DataFrame:
+    """Title (all h1 text) and city of each good microdata list page."""
+    page = fragment_of("page")
+    return good_lists.select("page_id", all_text(page, "//h1").alias("list_title"),
+                             _city(page).alias("list_city"))
+
+
+def sort_microdata_catalog(products: DataFrame) -> DataFrame:
+    """Catalog order with a 0-based ``position``.
+
+    Keys: article number and product code (from the unique attribute keys,
+    '' when absent), name, parsed price (0.0 when unparseable), final URL,
+    then the winning card's list fetch time, page and position.  Strings
+    compare by code point, untrimmed.
+    """
+    def attr(key: str) -> Column:
+        found = F.filter(F.col("attrs"), lambda a: a["final_key"] == key)
+        return F.coalesce(F.get(found, 0)["value"], F.lit(""))
+
+    rows = products.select("*", attr(SKU_KEY).alias("sku"), attr(CODE_KEY).alias("code"),
+                           parse_number(F.col("price")).alias("price_value"))
+    order = [F.col("sku"), F.col("code"), F.coalesce(F.col("name"), F.lit("")),
+             F.col("price_value"), F.coalesce(F.col("url"), F.lit("")),
+             F.col("list_fetched_at"), F.col("card_page_id"), F.col("card_pos")]
+    return add_row_index(rows, order)

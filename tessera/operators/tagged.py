@@ -16,6 +16,7 @@ from tessera.functions.text import collapse_html_space
 from tessera.functions.urls import resolve_url
 from tessera.functions.xpath import first_value, first_values
 from tessera.operators.html_fragments import fragment_of, fragments_of
+from tessera.operators.ordering import add_row_index
 
 HOME_SELECTORS = {"anchor": Selector("a")}
 LIST_SELECTORS = {"card": Selector("a", (("data-qa", "eq", "product-name"),), climb=2)}
@@ -39,9 +40,10 @@ def visible(c: Column) -> Column:
 def category_links(seeds: DataFrame, home_good: DataFrame) -> DataFrame:
     """For each tagged seed category, the first home-page link whose text contains it.
 
-    Anchors of the home pages are joined to the seeds on the home page and
-    filtered by containment, then the first in document order is kept per
-    seed: an equi-join plus a filter, never a cross product.
+    Anchors are joined to the seeds on their home page (an equi-join), so the
+    only pairs formed are one home page's anchors with the categories seeded
+    on that page; containment is a filter and the first anchor in document
+    order is kept per seed by ``min_by``.
     """
     cats = seeds.filter((F.col("layout") == "tagged") & F.col("category").isNotNull())
     homes = home_good.select(F.col("request_url").alias("url_key"),
@@ -255,3 +257,15 @@ def cheapest_per_category(cards_by_seed: DataFrame, k: int = 24) -> DataFrame:
     return (best.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k)
             .select("seed_id", "category", "rank", "prod_abs_url", "price_value"))
+
+
+def list_page_header(good_lists: DataFrame) -> DataFrame:
+    """Title and city of each good tagged list page (visible text, null when missing)."""
+    head = first_values(fragment_of("page"), {"title": "//h1[@data-qa-title]", "city": _REGIONS})
+    return good_lists.select("page_id", visible(head["title"]).alias("list_title"),
+                             visible(head["city"]).alias("list_city"))
+
+
+def sort_tagged_catalog(joined: DataFrame) -> DataFrame:
+    """Catalog order with a 0-based ``position`` (see :func:`tagged_sort_keys`)."""
+    return add_row_index(joined, tagged_sort_keys(joined))

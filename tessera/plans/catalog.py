@@ -21,7 +21,6 @@ from tessera.functions.numbers import parse_grouped_number, parse_number
 from tessera.functions.urls import strip_fragment
 from tessera.operators import captures as cap
 from tessera.operators import export, microdata as md, tagged as tg
-from tessera.operators.ordering import add_row_index
 from tessera.session import new_run_dir
 from tessera.sources.catalog import read_captures, read_seeds
 
@@ -97,17 +96,7 @@ class Crawl:
     @cached_property
     def md_sorted(self) -> DataFrame:
         """Inner-joined products in catalog order, with a 0-based position."""
-        def attr(key: str):
-            found = F.filter(F.col("attrs"), lambda a: a["final_key"] == key)
-            return F.coalesce(F.get(found, 0)["value"], F.lit(""))
-
-        rows = self.md_inner.select("*", attr(md.SKU_KEY).alias("sku"),
-                                    attr(md.CODE_KEY).alias("code"),
-                                    parse_number(F.col("price")).alias("price_value"))
-        order = [F.col("sku"), F.col("code"), F.coalesce(F.col("name"), F.lit("")),
-                 F.col("price_value"), F.coalesce(F.col("url"), F.lit("")),
-                 F.col("list_fetched_at"), F.col("card_page_id"), F.col("card_pos")]
-        return add_row_index(rows, order)
+        return md.sort_microdata_catalog(self.md_inner)
 
     # -- tagged ------------------------------------------------------------
     @cached_property
@@ -340,13 +329,8 @@ def extraction_summary(spark: SparkSession, folder: str) -> DataFrame:
     return tg.extraction_summary(Crawl(spark, folder, TG_BOTH).tg_left)
 
 
-def _tg_sorted(crawl: Crawl) -> DataFrame:
-    left = crawl.tg_left
-    return add_row_index(left, tg.tagged_sort_keys(left))
-
-
 def sort_tagged_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _tg_sorted(Crawl(spark, folder, TG_BOTH))
+    rows = tg.sort_tagged_catalog(Crawl(spark, folder, TG_BOTH).tg_left)
     return rows.select("page_id", "card_pos", "position", "prod_list_sku", "prod_list_name",
                        parse_number(F.col("prod_list_price")).alias("price_value"),
                        "prod_dom_url")
@@ -405,7 +389,7 @@ def combined_catalog(spark: SparkSession, folder: str) -> DataFrame:
     b = crawl.tg_left.select(F.lit(TG).alias("layout"), F.col("page_id").alias("card_page_id"),
                              "card_pos", F.col("prod_abs_url").alias("product_url"),
                              F.col("prod_list_name").alias("list_name"), "name", "price")
-    return a.unionByName(b, allowMissingColumns=True)
+    return export.combine_catalogs(a, b)
 
 
 def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -521,7 +505,7 @@ def run_tagged_catalog(crawl: Crawl, out: str, run_ts: dt.datetime = DEFAULT_RUN
                                                            x["value"].alias("value"))),
                    F.array().cast("array<struct<key:string,value:string>>")),
         fixed_detail + ["sku", "price", "breadcrumbs", "last_breadcrumb", "filename"]))
-    sorted_rows = add_row_index(rows, tg.tagged_sort_keys(rows)).checkpoint()
+    sorted_rows = tg.sort_tagged_catalog(rows).checkpoint()
     fixed = ["position", "list_url", "list_title", "list_city", "prod_dom_url", "prod_abs_url",
              "prod_list_name", "prod_list_sku", "prod_list_price", "prod_list_unit",
              "prod_list_old_price", "prod_list_old_unit", "name", "sku", "price", *fixed_detail]

@@ -112,6 +112,19 @@ def archive_restart_check(spark: SparkSession, folder: str,
                     F.coalesce(F.col("copies"), F.lit(0).cast("bigint")).alias("copies")))
 
 
+def publish_messages(keyed: DataFrame, sink: str, target: str) -> dict[str, int]:
+    """Send keyed (topic, key, value) rows and report the sent count.
+
+    A failed send fails the write, so a returned count means every row was
+    stored or acknowledged.
+    """
+    obs = Observation("publish")
+    sent = keyed.observe(obs, F.count(F.lit(1)).alias("sent"))
+    write_topic(sent.select("topic", F.col("key").cast("binary").alias("key"), "value"),
+                sink, target)
+    return {"sent": int(obs.get.get("sent", 0)), "failed": 0}
+
+
 def publish_payloads(payloads: DataFrame, topic: str, out_dir: str, sink: str = "parquet",
                      target: str | None = None) -> dict[str, int]:
     """Key each payload with a fresh UUID, persist the keyed rows, then send them.
@@ -122,13 +135,7 @@ def publish_payloads(payloads: DataFrame, topic: str, out_dir: str, sink: str =
     spark = payloads.sparkSession
     keyed_path = f"{out_dir}/keyed"
     ops.key_messages(payloads, topic).write.parquet(keyed_path)
-    keyed = spark.read.parquet(keyed_path)
-    obs = Observation("publish")
-    sent = keyed.observe(obs, F.count(F.lit(1)).alias("sent"))
-    write_topic(sent.select("topic", F.col("key").cast("binary").alias("key"), "value"),
-                sink, target or f"{out_dir}/topic")
-    stats = obs.get
-    return {"sent": int(stats.get("sent", 0)), "failed": 0}
+    return publish_messages(spark.read.parquet(keyed_path), sink, target or f"{out_dir}/topic")
 
 
 def publish_files(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

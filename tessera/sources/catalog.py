@@ -50,3 +50,12 @@ def read_html_tree(spark: SparkSession, folder: str, layout: str, kind: str) ->
         F.lit(1).alias("attempt"), F.lit(200).alias("status"),
         F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
         F.col("content").cast("string").alias("html"))
+
+
+def read_pages(spark: SparkSession, path: str, layout: str | None = None,
+               kind: str | None = None) -> DataFrame:
+    """Captured pages: a Parquet capture table, or (given ``layout`` and
+    ``kind``) a folder tree of ``.html`` files."""
+    if layout is not None and kind is not None:
+        return read_html_tree(spark, path, layout, kind)
+    return read_captures(spark, path)

@@ -112,3 +112,28 @@ def write_topic(messages: DataFrame, sink: str, path_or_servers: str) -> None:
          .option("kafka.acks", "all").save())
     else:
         out.write.mode("append").parquet(path_or_servers)
+
+
+def read_topic(spark: SparkSession, topics: list[str], source: str,
+               servers: str | None = None) -> DataFrame:
+    """Subscribe to ``topics`` from the earliest offset.
+
+    ``source`` is ``"kafka"`` (with ``servers``) or a folder of stored
+    topic-log Parquet files watched as a stream; either way the rows have the
+    broker source's shape plus ``received_at`` and ``error``.
+    """
+    if source == "kafka":
+        return read_topic_stream(spark, servers or "", topics)
+    stream = read_message_stream(spark, source)
+    return stream.filter(F.col("topic").isin(topics) | F.col("topic").isNull())
+
+
+def write_payload_archive(parts: DataFrame, path: str, mode: str = "append") -> None:
+    """Store raw key/value parts (topic, partition, offset, received_at, part,
+    file_name, bytes) in the raw archive table, bytes exactly as received."""
+    parts.write.mode(mode).parquet(path)
+
+
+def write_envelope_archive(envelopes: DataFrame, path: str, mode: str = "append") -> None:
+    """Store one UTF-8 JSON envelope per message with its file name (json_file, envelope)."""
+    envelopes.write.mode(mode).parquet(path)

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import messages as ops
+from tessera.sources.messages import write_envelope_archive, write_payload_archive
 
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "received_at", "route", "name",
                    "key_text", "value_text"]
@@ -83,10 +84,11 @@ class ArchiveBatchWriter:
             .parquet(self._path("ids", batch_id))
         (new.select(*ARCHIVE_COLUMNS).write.mode("overwrite").partitionBy("route")
          .parquet(self._path("archive", batch_id)))
-        ops.payload_parts(new).write.mode("overwrite").parquet(self._path("raw", batch_id))
-        (new.select(F.concat(F.col("name"), F.lit(".json")).alias("json_file"),
-                    *ops.ID_COLUMNS, ops.envelope().alias("envelope"))
-         .write.mode("overwrite").parquet(self._path("envelopes", batch_id)))
+        write_payload_archive(ops.payload_parts(new), self._path("raw", batch_id), "overwrite")
+        write_envelope_archive(
+            new.select(F.concat(F.col("name"), F.lit(".json")).alias("json_file"),
+                       *ops.ID_COLUMNS, ops.envelope().alias("envelope")),
+            self._path("envelopes", batch_id), "overwrite")
         # Good-message totals count each ok offset once, whichever delivery was ok.
         ok = (batch.filter((ops.route(F.col("error"), F.col("key"), F.col("value")) == "ok")
                            & F.col("offset").isNotNull())

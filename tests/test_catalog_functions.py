@@ -6,6 +6,8 @@ import datetime as dt
 import math
 from urllib.parse import urljoin
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tessera.functions.html import Selector, parse_html, select, to_xml
@@ -145,3 +147,82 @@ def test_resolved_links_match_a_python_walk(spark, sf001):
     differ = [k for k in got if got[k][1] != want[k][1]
               and not (got[k][1].endswith("#") and got[k][1][:-1] == want[k][1])]
     assert not differ, [(got[k], want[k]) for k in differ[:5]]
+
+
+def _python_fold(paths):
+    """Reference naming: capture order, first free '-<i>' suffix per host."""
+    taken: dict[str, set] = {}
+    out = {}
+    for page_id, host, rel in paths:
+        held = taken.setdefault(host, set())
+        final = rel
+        if final in held:
+            stem = rel[: -len(".html")]
+            i = 1
+            while f"{stem}-{i}.html" in held:
+                i += 1
+            final = f"{stem}-{i}.html"
+        held.add(final)
+        out[page_id] = final
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unique_archive_paths_match_a_python_fold(spark, folder):
+    import os
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    caps = spark.read.parquet(f"{path}/captures.parquet")
+    paths = cap.archive_paths(caps)
+    ordered = [(r["page_id"], r["host"], r["rel_path"])
+               for r in paths.orderBy("fetched_at", "page_id").collect()]
+    got = {r["page_id"]: r["final_path"] for r in cap.unique_archive_paths(paths).collect()}
+    assert got == _python_fold(ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_walk_matches_a_python_bfs(spark, folder):
+    import os
+    from collections import deque
+    from tessera.plans import catalog
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    crawl = catalog.Crawl(spark, path, catalog.LISTS)
+    got = {(r["seed_id"], r["list_url"]): (r["page_no"], r["page_id"])
+           for r in crawl.walk.collect()}
+    good = {(r["layout"], r["request_url"]): r["good_page_id"]
+            for r in crawl.first_good.filter("kind = 'list' AND NOT exhausted").collect()}
+    links: dict[int, list] = {}
+    for r in (cap.pagination_links(crawl.good.filter("kind = 'list'"))
+              .filter("direction = 'next'").collect()):
+        links.setdefault(r["page_id"], []).append(r["target_url"])
+    starts = {r["seed_id"]: r["abs_url"] for r in crawl.category_links.collect()}
+    want = {}
+    for s in crawl.seeds.collect():
+        first = s["url"] if s["layout"] == "microdata" else starts.get(s["seed_id"])
+        if first is None or (s["max_pages"] is not None and s["max_pages"] < 1):
+            continue
+        queue, seen = deque([(first, 1)]), {first}
+        while queue:
+            url, no = queue.popleft()
+            page = good.get((s["layout"], url))
+            want[(s["seed_id"], url)] = (no, page)
+            if page is None:
+                continue
+            for nxt in links.get(page, []):
+                if nxt is not None and nxt not in seen and (
+                        s["max_pages"] is None or no + 1 <= s["max_pages"]):
+                    seen.add(nxt)
+                    queue.append((nxt, no + 1))
+    assert got == want
+
+
+def test_csv_export_round_trip(spark, sf0001):
+    import pandas as pd
+    from tessera.plans import catalog
+    wide = catalog.widen_attributes(spark, sf0001)
+    lines = catalog.write_csv_export(spark, sf0001)
+    assert lines.count() == wide.count() + 1
+    frame = pd.DataFrame([r.asDict() for r in lines.collect()])
+    header = frame.iloc[0].tolist()
+    assert header[0] is None and header[1:4] == ["product_url", "name", "price"]
+    body = frame.iloc[1:]
+    assert sorted(int(x) for x in body["_c0"]) == list(range(wide.count()))
