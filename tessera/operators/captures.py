@@ -165,16 +165,11 @@ def walk_pagination(starts: DataFrame, good_lists: DataFrame, next_links: DataFr
                .filter(F.col("max_pages").isNull() | (F.col("page_no") <= F.col("max_pages")))
                .dropDuplicates(key)
                .join(seen, key, "left_anti")
-               .persist())
-        # Cached first: the count and the checkpoint write then read the
-        # cache instead of running the joins again.
-        if nxt.count() == 0:
-            nxt.unpersist()
+               .checkpoint())
+        if nxt.isEmpty():
             break
-        kept = nxt.checkpoint()
-        nxt.unpersist()
-        levels.append(kept)
-        level = kept
+        levels.append(nxt)
+        level = nxt
     visited = levels[0]
     for lv in levels[1:]:
         visited = visited.unionByName(lv)
