@@ -9,6 +9,7 @@ from tessera.functions.html import Selector
 from tessera.functions.urls import percent_decode, resolve_url, uri_parts
 from tessera.functions.xpath import first_value
 from tessera.operators.html_fragments import fragment_of, has_fragment, html_fragments
+from tessera.session import checkpoint_root
 
 CAPTURE_KEYS = ("page_id", "layout", "kind", "request_url", "url", "attempt", "status",
                 "fetched_at")
@@ -144,6 +145,7 @@ def walk_pagination(starts: DataFrame, good_lists: DataFrame, next_links: DataFr
     unbounded.  Every level is checkpointed, so later rounds read it as a
     plain scan and the plan stays linear in the number of levels.
     """
+    checkpoint_root(starts.sparkSession)
     key = ["seed_id", "list_url"]
     level = (starts.filter(F.col("list_url").isNotNull()
                            & (F.col("max_pages").isNull() | (F.col("max_pages") >= 1)))

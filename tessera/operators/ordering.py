@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -22,6 +24,7 @@ def add_row_index(df: DataFrame, order: list[Column], name: str = "position",
     """
     sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     if cut_lineage:
+        checkpoint_root(df.sparkSession)
         sorted_df = sorted_df.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), 33)
     counts = (sorted_df.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

@@ -21,7 +21,7 @@ from tessera.functions.numbers import parse_grouped_number, parse_number
 from tessera.functions.urls import strip_fragment
 from tessera.operators import captures as cap
 from tessera.operators import export, microdata as md, tagged as tg
-from tessera.session import new_run_dir
+from tessera.session import checkpoint_root, new_run_dir
 from tessera.sources.catalog import read_captures, read_seeds
 
 MD, TG = "microdata", "tagged"
@@ -39,6 +39,7 @@ class Crawl:
     def __init__(self, spark: SparkSession, folder: str,
                  pairs: tuple[tuple[str, str], ...] | None = None) -> None:
         self.spark = spark
+        checkpoint_root(spark)
         self.folder = folder.rstrip("/")
         self.captures = read_captures(spark, f"{self.folder}/captures.parquet")
         self.seeds = read_seeds(spark, f"{self.folder}/crawl_seeds.parquet")

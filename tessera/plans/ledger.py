@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ledger as ops
-from tessera.session import new_run_dir
+from tessera.session import checkpoint_root, new_run_dir
 from tessera.sources.ledger import (Ledger, read_ledger, read_postings_snapshot,
                                     write_postings, write_trace)
 
@@ -81,6 +81,7 @@ def backfill_units(ledger: Ledger, out_dir: str, date_from: dt.date = DATE_FROM,
     only, checkpointed once because three outputs read them.
     """
     started = time.time()
+    checkpoint_root(ledger.postings.sparkSession)
     run_id = run_id or out_dir.rstrip("/").rsplit("/", 1)[-1]
     trace_path = trace_path or f"{out_dir}/trace"
     lookup = ops.unit_lookup(ops.unit_properties(ledger))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import messages as ops
+from tessera.session import checkpoint_root
 from tessera.sources.messages import write_envelope_archive, write_payload_archive
 
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "received_at", "route", "name",
@@ -108,6 +109,7 @@ def checkpointed_archive(stream: DataFrame, out_dir: str, checkpoint: str,
     With ``available_now`` the query processes everything present and stops,
     which is how a scheduled batch-style run consumes a topic.
     """
+    checkpoint_root(stream.sparkSession)
     writer = (stream.writeStream.foreachBatch(ArchiveBatchWriter(out_dir, strict))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer

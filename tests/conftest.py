@@ -20,10 +20,8 @@ def spark():
     session = build_session("local[8]", "tessera-tests",
                             {"spark.sql.shuffle.partitions": "8",
                              "spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="tessera-test-")
-        session.sparkContext.setCheckpointDir(root)
-        session.conf.set("spark.checkpoint.dir", root)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
