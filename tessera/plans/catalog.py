@@ -317,7 +317,10 @@ def definition_list_attrs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_details(spark: SparkSession, folder: str) -> DataFrame:
-    return Crawl(spark, folder, TG_PRODUCT).tg_valid
+    """Check every tagged product URL; invalid ones go to a quarantine table too."""
+    valid = Crawl(spark, folder, TG_PRODUCT).tg_valid.checkpoint()
+    valid.filter(~F.col("valid")).write.parquet(new_run_dir(spark, "quarantine"))
+    return valid
 
 
 def join_details_left(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.operators import messages as ops
 from tessera.session import new_run_dir
 from tessera.sources.messages import (read_message_stream, read_messages, read_payload_table,
-                                      write_topic)
+                                      write_envelope_archive, write_topic)
 from tessera.streaming.archive import checkpointed_archive, read_archive, running_offsets
 
 DEFAULT_TOPIC = "edo.outbound.receipts"
@@ -47,13 +47,22 @@ def archive_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Route of every received message."""
-    return ops.route_messages(read_messages(spark, _log(folder)))
+    """Route every received message; the routed rows are stored partitioned by route."""
+    out = new_run_dir(spark, "routes")
+    ops.route_messages(read_messages(spark, _log(folder))).write.partitionBy("route").parquet(out)
+    return spark.read.parquet(out).select("topic", "partition", "offset", "received_at",
+                                          "route", "counted")
 
 
 def topic_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """JSON envelope of every received message."""
-    return ops.topic_envelopes(read_messages(spark, _log(folder)))
+    """Store one UTF-8 JSON envelope per received message under its file name; return them."""
+    out = new_run_dir(spark, "envelopes")
+    log = read_messages(spark, _log(folder))
+    write_envelope_archive(
+        log.select(F.concat(ops.archive_base(F.col("received_at")), F.lit(".json"))
+                   .alias("json_file"), *ops.ID_COLUMNS, ops.envelope().alias("envelope")),
+        out)
+    return spark.read.parquet(out).select(*ops.ID_COLUMNS, "envelope")
 
 
 def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
