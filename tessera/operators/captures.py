@@ -132,22 +132,24 @@ def resolve_links(parsed: DataFrame) -> DataFrame:
 
 
 def walk_pagination(starts: DataFrame, good_lists: DataFrame, next_links: DataFrame) -> DataFrame:
-    """List pages reachable from each seed by next links, breadth first.
+    """List pages reachable from each seed by next links, numbered by distance.
 
     ``starts``: (seed_id, layout, list_url, max_pages) page 1 of each seed;
     ``good_lists``: (layout, request_url, page_id) first good list captures;
-    ``next_links``: (page_id, target_url).  The link graph between good list
-    pages is built once.  Each round joins the newest level to the graph and
-    drops URLs the seed already reached (anti-join against all earlier
-    levels), so every URL appears once per seed at its smallest page number
-    and cycles end; a non-null ``max_pages`` stops a seed at that page
-    number.  Rounds repeat until nothing new is reached, so depth is
-    unbounded.  Every level is checkpointed, so later rounds read it as a
-    plain scan and the plan stays linear in the number of levels.
+    ``next_links``: (page_id, target_url).  Every URL appears once per seed at
+    its smallest page number, pages without a good capture appear with a null
+    page_id and are not followed, cycles end, and a non-null ``max_pages``
+    stops a seed at that page number; depth is unbounded.
+
+    The link graph between good list pages is built once.  When no page has
+    more than one distinct next link (the usual shape of pagination), every
+    seed's pages lie on one path and :func:`_walk_by_doubling` finds them in
+    about log2(depth) rounds; otherwise :func:`_walk_by_levels` runs a
+    breadth-first search, one round per page of depth.
     """
     checkpoint_root(starts.sparkSession)
     key = ["seed_id", "list_url"]
-    level = (starts.filter(F.col("list_url").isNotNull()
+    first = (starts.filter(F.col("list_url").isNotNull()
                            & (F.col("max_pages").isNull() | (F.col("max_pages") >= 1)))
              .select("seed_id", "layout", "list_url", F.lit(1).alias("page_no"), "max_pages")
              .dropDuplicates(key).checkpoint())
@@ -156,7 +158,21 @@ def walk_pagination(starts: DataFrame, good_lists: DataFrame, next_links: DataFr
                      "page_id")
              .filter(F.col("next_url").isNotNull())
              .select("layout", "list_url", "next_url").distinct().checkpoint())
-    levels = [level]
+    branching = (edges.groupBy("layout", "list_url").count()
+                 .filter(F.col("count") > 1).limit(1).count() > 0)
+    visited = _walk_by_levels(first, edges) if branching else _walk_by_doubling(first, edges)
+    return (visited.join(gl, ["layout", "list_url"], "left")
+            .select("seed_id", "list_url", F.col("page_no").cast("int").alias("page_no"),
+                    "page_id"))
+
+
+def _walk_by_levels(first: DataFrame, edges: DataFrame) -> DataFrame:
+    """Breadth-first search: each round joins the newest level to the graph
+    and drops URLs the seed already reached (anti-join against all earlier
+    levels).  Every level is checkpointed, so later rounds read it as a plain
+    scan and the plan stays linear in the number of levels."""
+    key = ["seed_id", "list_url"]
+    level, levels = first, [first]
     while True:
         seen = levels[0].select(*key)
         for lv in levels[1:]:
@@ -175,9 +191,42 @@ def walk_pagination(starts: DataFrame, good_lists: DataFrame, next_links: DataFr
     visited = levels[0]
     for lv in levels[1:]:
         visited = visited.unionByName(lv)
-    return (visited.join(gl, ["layout", "list_url"], "left")
-            .select("seed_id", "list_url", F.col("page_no").cast("int").alias("page_no"),
-                    "page_id"))
+    return visited
+
+
+def _walk_by_doubling(first: DataFrame, edges: DataFrame) -> DataFrame:
+    """Pointer doubling for graphs where every page has at most one next page.
+
+    ``jump`` maps a page to the page ``2^k`` steps further; the known pages of
+    each seed (positions up to ``2^k``) jump by that much, which covers
+    positions up to ``2^(k+1)``; then ``jump`` is composed with itself.  Only
+    the first (smallest) position of every URL is kept: the positions a first
+    occurrence is reached from are first occurrences too, so nothing is lost,
+    and a cycle stops adding URLs.  The search ends when a round adds no URL.
+    """
+    known = first
+    jump = edges.select("layout", "list_url", "next_url", F.lit(1).alias("step")).checkpoint()
+    size = known.count()
+    while True:
+        ahead = (known.join(jump, ["layout", "list_url"])
+                 .select("seed_id", "layout", F.col("next_url").alias("list_url"),
+                         (F.col("page_no") + F.col("step")).alias("page_no"), "max_pages")
+                 .filter(F.col("max_pages").isNull()
+                         | (F.col("page_no") <= F.col("max_pages"))))
+        merged = (known.unionByName(ahead).groupBy("seed_id", "layout", "list_url")
+                  .agg(F.min("page_no").alias("page_no"), F.max("max_pages").alias("max_pages"))
+                  .checkpoint())
+        grown = merged.count()
+        if grown == size:
+            return merged
+        known, size = merged, grown
+        near = jump.select("layout", "list_url", F.col("next_url").alias("_mid"), "step")
+        far = jump.select("layout", F.col("list_url").alias("_mid"),
+                          F.col("next_url").alias("_far"))
+        jump = (near.join(far, ["layout", "_mid"])
+                .select("layout", "list_url", F.col("_far").alias("next_url"),
+                        (F.col("step") * 2).alias("step"))
+                .checkpoint())
 
 
 def _split_last(path: Column) -> tuple[Column, Column]:

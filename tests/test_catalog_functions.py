@@ -226,3 +226,43 @@ def test_csv_export_round_trip(spark, sf0001):
     assert header[0] is None and header[1:4] == ["product_url", "name", "price"]
     body = frame.iloc[1:]
     assert sorted(int(x) for x in body["_c0"]) == list(range(wide.count()))
+
+
+def _bfs(starts, edges):
+    from collections import deque
+    out = {}
+    for seed, url, limit in starts:
+        queue, seen = deque([(url, 1)]), {url}
+        while queue:
+            u, no = queue.popleft()
+            out[(seed, u)] = no
+            for v in edges.get(u, []):
+                if v not in seen and (limit is None or no + 1 <= limit):
+                    seen.add(v)
+                    queue.append((v, no + 1))
+    return out
+
+
+@pytest.mark.parametrize("branching", [False, True])
+def test_walk_on_small_graphs(spark, branching):
+    # A chain with a cycle back to its start, a dead end, and (optionally)
+    # a page with two next links.
+    chain = {f"u{i}": [f"u{i + 1}"] for i in range(1, 30)}
+    chain["u30"] = ["u1"]
+    chain["x1"] = ["x2"]
+    if branching:
+        chain["u3"] = ["u4", "x1"]
+    pages = sorted({u for u in chain} | {v for vs in chain.values() for v in vs})
+    ids = {u: i for i, u in enumerate(pages)}
+    good = spark.createDataFrame([("m", u, ids[u]) for u in pages if u != "x2"],
+                                 "layout string, request_url string, page_id bigint")
+    links = spark.createDataFrame([(ids[u], v) for u, vs in chain.items() for v in vs],
+                                  "page_id bigint, target_url string")
+    starts = [(1, "u1", None), (2, "u5", 7), (3, "x1", None), (4, "nowhere", None)]
+    start_df = spark.createDataFrame([(s, "m", u, m) for s, u, m in starts],
+                                     "seed_id bigint, layout string, list_url string, "
+                                     "max_pages int")
+    got = {(r["seed_id"], r["list_url"]): r["page_no"]
+           for r in cap.walk_pagination(start_df, good, links).collect()}
+    reachable = {u: vs for u, vs in chain.items() if u != "x2"}
+    assert got == _bfs(starts, reachable)
