@@ -56,7 +56,7 @@ def classify(parsed: DataFrame) -> DataFrame:
 
 
 def classify_pages(parsed: DataFrame) -> DataFrame:
-    """Every capture with its class (contract columns)."""
+    """Every capture with its class: page id, layout, kind, requested URL, attempt, class."""
     return classify(parsed).select("page_id", "layout", "kind", "request_url", "attempt",
                                    "page_class")
 

@@ -36,7 +36,7 @@ def widen_attributes(products: DataFrame, key_order: DataFrame, fixed: list[str]
     """One column per dynamic key, in first-seen order; absent keys are null.
 
     Only the distinct key list (bounded by ``max_columns``, checked) reaches
-    the driver; the values are looked up in a per-row map, so widening needs
+    Spark's driver; the values are looked up in a per-row map, so widening needs
     no shuffle.  Keys are arbitrary page text (empty, dotted, differing only
     in case), so columns get positional names ``a0, a1, ...``; the real
     names are returned alongside, for the export header.  Returns (wide

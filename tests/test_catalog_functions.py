@@ -150,7 +150,7 @@ def test_resolved_links_match_a_python_walk(spark, sf001):
 
 
 def _python_fold(paths):
-    """Reference naming: capture order, first free '-<i>' suffix per host."""
+    """Expected naming: capture order, first free '-<i>' suffix per host."""
     taken: dict[str, set] = {}
     out = {}
     for page_id, host, rel in paths:

@@ -44,6 +44,7 @@ def test_matches_sql_odd(spark, odd, name, sql):
 
 
 def _tiny_ledger(spark, postings, prop_values, accounts=None, status=None):
+    """A small ledger; companies, accounts and postings are made up for the test."""
     companies = spark.createDataFrame([(1, "A"), (2, "B")], "rn bigint, name string")
     prop_defs = spark.createDataFrame(
         [(10, ops.EXPENSE_CODE, None), (11, ops.INCOME_CODE, None),

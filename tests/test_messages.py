@@ -42,6 +42,7 @@ def _messages(spark, rows):
 
 
 def test_names_routes_and_envelope(spark):
+    # Messages, headers and broker errors below are made up for the test.
     t = dt.datetime(2022, 11, 3, 1, 2, 3, 4)
     err = (-191, False, "_PARTITION_EOF", False, "Broker: No more messages", False)
     fatal = (-150, True, "_FATAL", False, "Local: Fatal error", False)
