@@ -30,6 +30,8 @@ FRAGMENT_TYPE = T.ArrayType(T.StructType([
     T.StructField("parent_pos", T.IntegerType()),
     T.StructField("xml", T.StringType()),
 ]))
+# Pages parsed per output batch.
+SLICE_ROWS = 256
 _ARROW_FRAGMENT = pa.list_(pa.struct([("selector", pa.string()), ("pos", pa.int32()),
                                       ("parent_pos", pa.int32()), ("xml", pa.string())]))
 
@@ -56,20 +58,24 @@ def html_fragments(pages: DataFrame, selectors: dict, html_col: str = "html",
     grouped = group is not None
 
     def run(batches):
-        for batch in batches:
-            texts = batch.column(html_col).to_pylist()
-            groups = (batch.column("_group").to_pylist() if grouped
-                      else [None] * len(texts))
-            frags = []
-            for text, g in zip(texts, groups):
-                if text is None:
-                    frags.append(None)
-                    continue
-                chosen = selectors.get(g, {}) if grouped else selectors
-                frags.append([{"selector": n, "pos": p, "parent_pos": pp, "xml": x}
-                              for n, p, pp, x in select(parse_html(text), chosen)])
-            arrays = [batch.column(k) for k in keep] + [pa.array(frags, type=_ARROW_FRAGMENT)]
-            yield pa.RecordBatch.from_arrays(arrays, names=[*keep, "fragments"])
+        for whole in batches:
+            # Work in slices so memory holds a few hundred pages, not a whole batch.
+            for start in range(0, whole.num_rows, SLICE_ROWS):
+                yield cut(whole.slice(start, SLICE_ROWS))
+
+    def cut(batch):
+        texts = batch.column(html_col).to_pylist()
+        groups = batch.column("_group").to_pylist() if grouped else [None] * len(texts)
+        frags = []
+        for text, g in zip(texts, groups):
+            if text is None:
+                frags.append(None)
+                continue
+            chosen = selectors.get(g, {}) if grouped else selectors
+            frags.append([{"selector": n, "pos": p, "parent_pos": pp, "xml": x}
+                          for n, p, pp, x in select(parse_html(text), chosen)])
+        arrays = [batch.column(k) for k in keep] + [pa.array(frags, type=_ARROW_FRAGMENT)]
+        return pa.RecordBatch.from_arrays(arrays, names=[*keep, "fragments"])
 
     extra = [group.alias("_group")] if group is not None else []
     source = pages.select(*keep, html_col, *extra)
