@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import html as html_mod
-from tessera.functions.html import Selector, parse_html, select
+from tessera.functions.html import parse_html, select
 
 # Ship the parser with the task closures, so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[html_mod.__name__])
