@@ -41,14 +41,13 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
-def _least_common(sizes: np.ndarray) -> np.ndarray:
-    """Shingles that a set of this size shares with any close set."""
-    return -(-3 * sizes // 4)
+def _signature_lengths(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of a set's smallest hashes are compared, and how many of them a close set surely shares.
 
-
-def _witnesses(sizes: np.ndarray) -> np.ndarray:
-    """Shared shingles asked for among the smallest hashes before a text is a candidate."""
-    return np.maximum(1, sizes // 8)
+    With a share of 11/32 compared, 3/32 of the set is common to both
+    signatures of a close pair, whatever the two sizes are.
+    """
+    return -(-11 * sizes // 32), -(-3 * sizes // 32)
 
 
 def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,8 +66,7 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             if not len(first):
                 continue
             sizes = np.array([len(sets[i]) for i in first])
-            asked = _witnesses(sizes)
-            lengths = np.minimum(sizes, sizes - _least_common(sizes) + asked)
+            lengths, asked = _signature_lengths(sizes)
             shingles = np.concatenate([sets[i][:n] for i, n in zip(first, lengths)]).view(np.int64)
             owner = np.repeat(np.arange(len(first)), lengths)
             order = np.argsort(shingles, kind="stable")
@@ -80,7 +78,7 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             heads[1:] &= ~same[:-1]
             alone = order[~known]
             score = np.bincount(owner[order[known]], minlength=len(first))
-            score -= _witnesses(_least_common(sizes))
+            score -= asked
             own, plain, met = keys[first], len(alone), int(heads.sum())
             yield pa.record_batch({
                 "shingle": np.concatenate([shingles[alone], ranked[heads], own]),
@@ -93,8 +91,7 @@ def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def candidate_texts(texts: DataFrame) -> DataFrame:
     """Keys of the texts (key, text) that may have a close partner; never misses one that has.
 
-    Of two close sets, the m smallest common hashes are among the first
-    ``size - least common + m`` of either, so only those are shuffled.
+    Only a part of every set, its smallest hashes, is shuffled.
     """
     rows = texts.mapInArrow(_signature_rows, "shingle long, key long, score int")
     rows = rows.selectExpr(
@@ -145,7 +142,7 @@ def _measured(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     def side(name):
         return profiles.select(F.col("key").alias(name), F.col("size").alias(f"size_{name}"),
                                F.col("shared").alias(f"shared_{name}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").selectExpr(
+    return side("b").join(small_side(store(pairs)), "b").join(side("a"), "a").selectExpr(
         "a", "b", "size_a", "size_b", "size(array_intersect(shared_a, shared_b)) AS common") \
         .withColumn("distance", F.expr("1 - common / (size_a + size_b - common)"))
 
