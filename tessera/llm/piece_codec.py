@@ -186,7 +186,10 @@ class PieceCodec:
         return b"".join(map(self.bytes.__getitem__, array("i", ids))).decode("utf-8", "replace")[1:]
 
 
-codec = cache(PieceCodec)
+@cache
+def codec(path: str) -> PieceCodec:
+    """The codec of a model file, made once in every Python worker."""
+    return PieceCodec(path)
 
 
 def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
