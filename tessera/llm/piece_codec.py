@@ -32,6 +32,8 @@ _NEVER = float("-inf")
 _DONE = [(_NEVER, "", "")]
 # Lengths tried at every boundary.
 _SHORT = (2, 1)
+# Characters at the beginning of a word whose search is remembered.
+_HEAD = 6
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Words and pairs of pieces remembered by each Python worker; beyond this a table starts anew.
 CACHED_WORDS = 400_000
@@ -83,6 +85,7 @@ class PieceCodec:
             self.bytes[i] = bytes([value])
         self.mark = array("i", map(self.byte_ids.get, SPACE.encode())).tobytes()
         self.apart = _Memo(self.stay_apart)
+        self.heads = _Memo(lambda head: self.search(head, [""], 0, len(head)))
         self.words = _Memo(lambda word: array("i", self.stream(word)).tobytes())
 
     def merges(self, text: str) -> Iterator[tuple[float, str, str]]:
@@ -124,11 +127,10 @@ class PieceCodec:
                 head = rights[j][1]
                 j += 1
 
-    def stream(self, text: str) -> Iterator[int]:
-        """Ids of a text whose spaces are marked, given out as soon as they are final."""
-        base, last = 0, [""]  # last[i]: the piece that ends at boundary base + i
+    def search(self, text: str, last: list[str | None], base: int, stop: int) -> list[str | None]:
+        """Add the surviving last piece of each further boundary up to ``stop``; last[i] belongs to base + i."""
         sizes, ids, apart = self.sizes, self.ids, self.apart
-        for end in range(1, len(text) + 1):
+        for end in range(base + len(last), stop + 1):
             here = end - base
             for size in sizes.get(text[max(0, end - 3):end], _SHORT):
                 if size <= here:
@@ -140,7 +142,15 @@ class PieceCodec:
                             break
             else:
                 last.append(None)
-            if here > 8 * self.longest:
+        return last
+
+    def stream(self, text: str) -> Iterator[int]:
+        """Ids of a text whose spaces are marked, given out as soon as they are final."""
+        # Many words begin alike, and so do their searches.
+        base, last = 0, list(self.heads[text[:_HEAD]])
+        while base + len(last) <= len(text):
+            last = self.search(text, last, base, min(len(text), base + 8 * self.longest))
+            if base + len(last) <= len(text):
                 final = self.common_boundary(last)
                 yield from self.path(last, final)
                 base, last = base + final, last[final:]

@@ -17,7 +17,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # The id that ends a document.
 END_OF_TEXT = 0
 # Words kept with their ids by each Python worker; beyond this the table starts anew.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 # Where two white-space characters meet, a token may span the gap between words.
 _GAP = re.compile(r"\s\s")

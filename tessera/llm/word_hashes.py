@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 # Bytes of text worked on at a time; a longer text is taken alone, but whole.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, dtype=bool)
