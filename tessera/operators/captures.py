@@ -166,6 +166,24 @@ def walk_pagination(starts: DataFrame, good_lists: DataFrame, next_links: DataFr
                     "page_id"))
 
 
+def pagination_depth(seeds: DataFrame, walk: DataFrame) -> DataFrame:
+    """Per seed: pages on its whole chain, and where reading under its page limit stops.
+
+    ``walk`` is :func:`walk_pagination` without page limits.
+    """
+    pages = walk.join(seeds.select("seed_id", "max_pages"), "seed_id").withColumn(
+        "read", F.col("page_id").isNotNull()
+        & (F.col("max_pages").isNull() | (F.col("page_no") <= F.col("max_pages"))))
+    found = pages.groupBy("seed_id").agg(
+        F.count(F.lit(1)).alias("pages"), F.max("page_no").alias("depth"),
+        F.min(F.when(F.col("read"), F.struct((-F.col("page_no")).alias("no"), "list_url"))).alias("last"),
+        F.min(F.when(~F.col("read"), F.struct("page_no", "list_url"))).alias("next"))
+    return seeds.join(found, "seed_id", "left").select(
+        "seed_id", "layout", "max_pages", F.coalesce("pages", F.lit(0).cast("bigint")).alias("pages"), "depth",
+        (-F.col("last.no")).alias("last_read_page"), F.col("last.list_url").alias("last_read_url"),
+        F.col("next.page_no").alias("first_unread_page"), F.col("next.list_url").alias("first_unread_url"))
+
+
 def _walk_by_levels(first: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search: each round joins the newest level to the graph
     and drops URLs the seed already reached (anti-join against all earlier

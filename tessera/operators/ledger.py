@@ -112,8 +112,11 @@ def match_units(eligible: DataFrame, lookup: DataFrame) -> DataFrame:
     both sides are shuffled on the key and skewed partitions are split by
     adaptive execution.
     """
-    lk = lookup.withColumnRenamed("match_key", "lookup_key")
-    joined = eligible.join(lk, ["company", "lookup_key"], "left")
+    lk = lookup.withColumnRenamed("match_key", "_key")
+    # Postings without a key get one of their own that matches nothing, so
+    # they spread over all tasks instead of meeting as nulls.
+    own = F.coalesce("lookup_key", F.concat(F.lit("\u0000"), F.col("rn").cast("string")))
+    joined = eligible.withColumn("_key", own).join(lk, ["company", "_key"], "left")
     found, source = _resolve(F.col("expense_unit"), F.col("income_unit"))
     return joined.select("rn", "prn", "company", "lookup_key", "expense_unit",
                          "income_unit", found.alias("balunit_found"), source.alias("source"))
@@ -296,8 +299,12 @@ def balance_unit_coverage(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def trace_report(trace: DataFrame, job: str) -> DataFrame:
-    """One job's trace rows with the job's total elapsed time on each, in date, time, id order."""
-    w = Window.partitionBy("data")
-    return (trace.filter(F.col("data") == job)
-            .withColumn("total_elapsed", F.sum("elapsed_time").over(w))
+    """One job's trace rows with the job's total elapsed time on each, in date, time, id order.
+
+    The total is summed up where the rows lie and comes back as a single row,
+    so the trace of a long run never gathers in one task.
+    """
+    rows = trace.filter(F.col("data") == job)
+    total = rows.groupBy("data").agg(F.sum("elapsed_time").alias("total_elapsed"))
+    return (rows.join(F.broadcast(total), "data").select(*trace.columns, "total_elapsed")
             .orderBy("date_stamp", "time_stamp", "rn"))

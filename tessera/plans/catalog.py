@@ -3,7 +3,7 @@
 ``captures.parquet`` holds every fetch of a crawl (both shop layouts) and
 ``crawl_seeds.parquet`` its start points.  :class:`Crawl` builds each stage
 once per query (parse, first good capture per URL, cards, details, joins) and
-each public ``(spark, folder)`` function returns one table.  The two
+each ``(spark, folder)`` function returns one table.  The two
 end-to-end jobs, :func:`run_microdata_catalog` and :func:`run_tagged_catalog`,
 also write the page archive, JSON Lines snapshots and CSV exports.
 """
@@ -130,6 +130,11 @@ class Crawl:
         """Pages reached per seed, with each seed's page limit applied."""
         return self._walk(apply_limit=True)
 
+    @cached_property
+    def unlimited_walk(self) -> DataFrame:
+        """Pages reached per seed if no seed had a page limit."""
+        return self._walk(apply_limit=False)
+
     def _walk(self, apply_limit: bool) -> DataFrame:
         md_starts = self.seeds.filter(F.col("layout") == MD).select(
             "seed_id", "layout", F.col("url").alias("list_url"), "max_pages")
@@ -208,6 +213,12 @@ def walk_pagination(spark: SparkSession, folder: str) -> DataFrame:
     return Crawl(spark, folder, LISTS).walk
 
 
+def pagination_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each seed's pagination goes and where reading stops, to size page limits."""
+    crawl = Crawl(spark, folder, LISTS)
+    return cap.pagination_depth(crawl.seeds, crawl.unlimited_walk)
+
+
 def archive_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Archive host and relative path of every stored capture."""
     return cap.archive_paths(Crawl(spark, folder).captures).drop("fetched_at")
@@ -508,7 +519,7 @@ def run_tagged_catalog(crawl: Crawl, out: str, run_ts: dt.datetime = DEFAULT_RUN
         F.coalesce(F.transform("_kv", lambda x: F.struct(x["key"].alias("key"),
                                                            x["value"].alias("value"))),
                    F.array().cast("array<struct<key:string,value:string>>")),
-        fixed_detail + ["sku", "price", "breadcrumbs", "last_breadcrumb", "filename"]))
+        fixed_detail + ["name", "sku", "price", "breadcrumbs", "last_breadcrumb", "filename"]))
     sorted_rows = tg.sort_tagged_catalog(rows).checkpoint()
     fixed = ["position", "list_url", "list_title", "list_city", "prod_dom_url", "prod_abs_url",
              "prod_list_name", "prod_list_sku", "prod_list_price", "prod_list_unit",
@@ -558,5 +569,7 @@ def write_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     wide, names = export.widen_attributes(products, export.attribute_key_order(products),
                                           ["position", "product_url", "name", "price"])
     out = new_run_dir(spark, "csv_export")
-    export.write_csv_export(wide, ["product_url", "name", "price"] + names, out)
-    return spark.read.option("header", "false").option("multiLine", "true").csv(out)
+    columns = ["product_url", "name", "price"] + names
+    export.write_csv_export(wide, columns, f"{out}/plain")
+    export.write_csv_export(export.stamp_export_date(wide), columns + ["export_date"], f"{out}/dated")
+    return spark.read.options(header="false", multiLine="true", escape='"').csv(f"{out}/plain")

@@ -1,6 +1,6 @@
 """Ledger backfill job and its reports, runnable against a folder of ledger tables.
 
-Each public ``(spark, folder)`` function reads the ledger tables of ``folder``
+Each ``(spark, folder)`` function reads the ledger tables of ``folder``
 and returns one report or result table.  :func:`backfill_units` is the job
 itself: it writes a new postings snapshot partitioned by company (never over
 its input), appends audit lines to a trace table and writes per-company
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ledger as ops
+from tessera.operators import unit_reports as reports
 from tessera.session import checkpoint_root, new_run_dir
 from tessera.sources.ledger import (Ledger, read_ledger, read_postings_snapshot,
                                     write_postings, write_trace)
@@ -244,6 +245,34 @@ def backfill_one_company(spark: SparkSession, folder: str, company: int | None =
             .select("rn", "company", "balunit_debit", "balunit_credit"))
 
 
+def _delivered_postings(spark: SparkSession, ledger: Ledger) -> DataFrame:
+    """Every posting as the backfill job writes it."""
+    run = backfill_units(ledger, new_run_dir(spark, JOB_NAME), DATE_FROM)
+    return read_postings_snapshot(spark, run.postings_path)
+
+
+def unit_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly debit and credit turnover of every balance unit after the backfill."""
+    return reports.unit_turnover(_delivered_postings(spark, read_ledger(spark, folder)))
+
+
+def posting_link_check(spark: SparkSession, folder: str) -> DataFrame:
+    """References of the written postings snapshot that lead nowhere."""
+    ledger = read_ledger(spark, folder)
+    return reports.broken_links(_delivered_postings(spark, ledger), ledger)
+
+
+def unit_key_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Property values that miss an unmatched account key only by a typing slip."""
+    ledger = read_ledger(spark, folder)
+    return reports.unit_key_repairs(_matched(ledger, DATE_FROM), ops.unit_properties(ledger))
+
+
+def backfill_history(spark: SparkSession, folder: str, job: str = "FILL_BALUNIT") -> DataFrame:
+    """Counts of every past backfill run of each company, read back from the trace table."""
+    return reports.backfill_history(spark.read.parquet(f"{folder.rstrip('/')}/trace_log.parquet"), job)
+
+
 # ---------------------------------------------------------------------------
 # The same results in plain SQL (tables registered under their own names)
 # ---------------------------------------------------------------------------

@@ -121,30 +121,42 @@ def archive_restart_check(spark: SparkSession, folder: str,
                     F.coalesce(F.col("copies"), F.lit(0).cast("bigint")).alias("copies")))
 
 
-def publish_messages(keyed: DataFrame, sink: str, target: str) -> dict[str, int]:
-    """Send keyed (topic, key, value) rows and report the sent count.
-
-    A failed send fails the write, so a returned count means every row was
-    stored or acknowledged.
-    """
+def publish_messages(keyed: DataFrame, sink: str, target: str) -> int:
+    """Send keyed (topic, key, value) rows and return how many were stored or acknowledged."""
     obs = Observation("publish")
     sent = keyed.observe(obs, F.count(F.lit(1)).alias("sent"))
     write_topic(sent.select("topic", F.col("key").cast("binary").alias("key"), "value"),
                 sink, target)
-    return {"sent": int(obs.get.get("sent", 0)), "failed": 0}
+    return int(obs.get.get("sent", 0))
+
+
+def _is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether an earlier write to ``path`` was finished."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
 
 
 def publish_payloads(payloads: DataFrame, topic: str, out_dir: str, sink: str = "parquet",
                      target: str | None = None) -> dict[str, int]:
     """Key each payload with a fresh UUID, persist the keyed rows, then send them.
 
-    The keyed rows are written before sending, so a retry resends the same
-    keys.  Returns the sent and failed counts observed on the send itself.
+    The keyed rows are written before sending.  A second call with the same
+    ``out_dir`` finds them and sends the same keys again.  Every attempt adds
+    its sent and failed counts to ``<out_dir>/report``, also one that fails.
     """
     spark = payloads.sparkSession
     keyed_path = f"{out_dir}/keyed"
-    ops.key_messages(payloads, topic).write.parquet(keyed_path)
-    return publish_messages(spark.read.parquet(keyed_path), sink, target or f"{out_dir}/topic")
+    if not _is_complete(spark, keyed_path):
+        # What a stopped write has left is not visible to readers.
+        ops.key_messages(payloads, topic).write.mode("append").parquet(keyed_path)
+    keyed = spark.read.parquet(keyed_path)
+    counts = {"sent": 0, "failed": keyed.count()}
+    try:
+        counts = {"sent": publish_messages(keyed, sink, target or f"{out_dir}/topic"), "failed": 0}
+    finally:
+        spark.createDataFrame([tuple(counts.values())], "sent bigint, failed bigint") \
+            .write.mode("append").parquet(f"{out_dir}/report")
+    return counts
 
 
 def publish_files(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -91,3 +91,16 @@ def test_publish_keys_are_v4_distinct_and_stable(spark, sf001):
     listing = spark.read.parquet(f"{sf001}/payload_files.parquet")
     assert out.select("path", "value").exceptAll(listing.select("path", F.col("content").alias("value"))).count() == 0
     assert out.count() == listing.count()
+
+
+def test_a_failed_publish_is_counted_and_sends_the_same_keys_again(spark, tmp_path):
+    # Made-up payloads; a file in the target's place makes the first attempt fail.
+    files = spark.createDataFrame([("a", bytearray(b"<x/>")), ("b", bytearray())], "path string, content binary")
+    out, blocked = str(tmp_path / "run"), tmp_path / "taken"
+    blocked.write_text("in the way")
+    with pytest.raises(Exception):
+        plans.publish_payloads(files, "t", out, target=f"{blocked}/topic")
+    keys = {row.key for row in spark.read.parquet(f"{out}/keyed").collect()}
+    assert plans.publish_payloads(files, "t", out) == {"sent": 2, "failed": 0}
+    assert {bytes(row.key).decode() for row in spark.read.parquet(f"{out}/topic").collect()} == keys
+    assert {tuple(row) for row in spark.read.parquet(f"{out}/report").collect()} == {(0, 2), (2, 0)}
