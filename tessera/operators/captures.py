@@ -280,27 +280,45 @@ def archive_paths(captures: DataFrame) -> DataFrame:
     return stored.select("page_id", "fetched_at", u["auth"].alias("host"), rel.alias("rel_path"))
 
 
+def _naming_groups(paths: DataFrame) -> DataFrame:
+    """(host, _stem, _root, _mixed) of the stems whose names depend on other captures.
+
+    A stem is renamed only by repeats of itself or of a stem it extends by
+    ``-<n>`` groups, so ``_root`` is the shortest of those that is repeated.
+    ``_mixed`` marks roots that several stems share.
+    """
+    stems = paths.groupBy("host", "_stem").agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = stems.filter(F.col("_copies") > 1).select("host", F.col("_stem").alias("_root"))
+    groups = F.regexp_extract_all(F.regexp_extract("_stem", "((?:-[0-9]+)*)$", 1), F.lit("-[0-9]+"), F.lit(0))
+    base = F.regexp_replace("_stem", "(-[0-9]+)+$", "")
+    shorter = F.transform(F.sequence(F.lit(0), F.size(groups)),
+                          lambda k: F.concat(base, F.array_join(F.slice(groups, 1, k), "")))
+    roots = (stems.select("host", "_stem", F.posexplode(shorter).alias("_k", "_root"))
+             .join(repeated, ["host", "_root"])
+             .groupBy("host", "_stem").agg(F.min_by("_root", "_k").alias("_root")))
+    shared = roots.groupBy("host", "_root").agg((F.count(F.lit(1)) > 1).alias("_mixed"))
+    return roots.join(shared, ["host", "_root"])
+
+
 def unique_archive_paths(paths: DataFrame) -> DataFrame:
     """Collision-free archive paths: a taken path gets the first free ``-<i>`` suffix.
 
-    Only paths of one host whose stems agree after dropping trailing ``-<n>``
-    groups can collide, so the order-dependent naming runs per such family.
-    A family whose members all share one path is numbered with
-    ``row_number``; only mixed families are folded in capture order.
+    Most paths are stored once and keep their name.  Repeats of one path are
+    numbered with ``row_number``.  Only where a repeated path and paths that
+    look like its numbered copies exist together are these folded in capture
+    order.
     """
-    stem = F.regexp_replace(F.col("rel_path"), r"\.html$", "")
-    p = paths.withColumn("_stem", stem).withColumn(
-        "_family", F.regexp_replace(F.col("_stem"), r"(-[0-9]+)+$", ""))
-    fam = Window.partitionBy("host", "_family")
-    p = p.withColumn("_mixed", F.min("rel_path").over(fam) != F.max("rel_path").over(fam))
-    order = Window.partitionBy("host", "_family").orderBy("fetched_at", "page_id")
+    p = paths.withColumn("_stem", F.regexp_replace(F.col("rel_path"), r"\.html$", ""))
+    p = p.join(_naming_groups(p), ["host", "_stem"], "left")
+    alone = p.filter(F.col("_root").isNull()).select("page_id", "host", F.col("rel_path").alias("final_path"))
+    order = Window.partitionBy("host", "_stem").orderBy("fetched_at", "page_id")
     simple = (p.filter(~F.col("_mixed"))
               .withColumn("_n", F.row_number().over(order) - 1)
               .select("page_id", "host", F.when(F.col("_n") == 0, F.col("rel_path"))
                       .otherwise(F.concat(F.col("_stem"), F.lit("-"), F.col("_n").cast("string"),
                                           F.lit(".html"))).alias("final_path")))
     mixed = (p.filter(F.col("_mixed"))
-             .groupBy("host", "_family")
+             .groupBy("host", "_root")
              .agg(F.sort_array(F.collect_list(F.struct("fetched_at", "page_id", "rel_path",
                                                         "_stem"))).alias("_items")))
 
@@ -320,4 +338,4 @@ def unique_archive_paths(paths: DataFrame) -> DataFrame:
                     F.array().cast("array<struct<page_id:bigint,final_path:string>>").alias("out"))
     folded = (mixed.select("host", F.explode(F.aggregate("_items", init, step)["out"]).alias("o"))
               .select("o.page_id", "host", "o.final_path"))
-    return simple.unionByName(folded)
+    return alone.unionByName(simple).unionByName(folded)
