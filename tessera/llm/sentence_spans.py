@@ -79,7 +79,8 @@ def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Of the places of a run in one slice only the first can be the first of
     all, so a run that fills a source is sent on once for each slice.  The
-    others are ``later`` ones already and need no comparison.
+    others are ``later`` ones already and need no comparison.  Repeated rows
+    are one document, whose places are sent on once.
     """
     for batch in batches:
         for begin, stop in text_slices(batch["text"]):
@@ -88,6 +89,8 @@ def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = ids.fill_null(np.iinfo(np.int64).min).to_numpy()[row]
             keys = batch["row_key"][begin:stop].to_numpy()[row]
             order = np.lexsort((start, keys, known, span))
+            place = np.stack([span[order], keys[order], start[order]])
+            order = order[np.append(True, (place[:, 1:] != place[:, :-1]).any(axis=0))[:len(order)]]
             row, start, count, span, keys = (x[order] for x in (row, start, count, span, keys))
             later = np.zeros(len(span), dtype=bool)
             later[1:] = span[1:] == span[:-1]

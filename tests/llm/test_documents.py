@@ -218,6 +218,15 @@ def test_empty_tables_stay_empty(docs):
                        "doc_id", "1 AS label")))):
         assert result.count() == 0
 
+@pytest.mark.parametrize("parts", [1, 4])
+def test_repeated_rows_keep_their_text(spark, parts):
+    # Made-up sentences; the same row four times, and a later document with the same text.
+    text = " ".join(f"Repeated sentence {k} goes on for some more words." for k in range(8))
+    docs = spark.createDataFrame([(1, text)] * 4 + [(None, None), (2, text)], "doc_id long, text string")
+    found = sentence_spans.remove_repeated_passages(docs.repartition(parts)).collect()
+    assert Counter((r.doc_id, r.text) for r in found) == {(1, text): 4, (None, None): 1, (2, ""): 1}
+
+
 
 def test_checksum_of_ids_is_unsigned(docs):
     row = packing.packed_documents(docs.where("doc_id = 0")).first()
