@@ -3,7 +3,7 @@
 Each text is measured once.  Per language and source, quantile sketches of the
 measures give the range that is usual there; a text far outside that range is
 rejected.  Sketches merge, so a source of any size is summed up where its rows
-lie, and languages stand in for sources that are too small to judge by.
+lie, and the fewer texts a source has, the more its language counts instead.
 """
 
 from __future__ import annotations
@@ -20,8 +20,12 @@ MAX_REPEATED_PERCENT = 50
 # A text is rejected where a share lies above the upper quartile by more than
 # SPREADS times the distance between the quartiles, and by the margin at least.
 SPREADS = 3.0
+# Unusual texts may be most of a source and move its upper quartile, so the lowest
+# quarter of the texts bounds the threshold: the distance from the first tenth to
+# the lower quartile, so many times, reaches beyond the range of any usual spread.
+LOW_SPREADS = 25.0
 MARGINS = {"symbols_per_word": 0.1, "repeated_lines": 0.5}
-# Sources with fewer texts than this are judged by their whole language.
+# Sources with fewer texts than this are judged in part by their whole language.
 MIN_TEXTS = 200
 
 # Words of all three-word windows that occur twice or more.  ``hashes`` holds one
@@ -58,18 +62,26 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def thresholds(measured: DataFrame) -> DataFrame:
-    """(lang, source, most_<share>): the highest share still accepted in each language and source."""
+    """(lang, source, most_<share>): the highest share still accepted in each language and source.
+
+    Texts that fail the base rules say nothing about what is usual; a source
+    that has no others has no row.
+    """
     def highest(sketch, margin):
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + F.greatest(F.lit(margin), SPREADS * (high - low))
+        least, low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.25, 0.75))
+        return F.least(high + F.greatest(F.lit(margin), SPREADS * (high - low)),
+                       low + F.greatest(F.lit(margin), LOW_SPREADS * (low - least)))
+
+    def blended(name, margin):
+        own, whole = highest(F.col(name), margin), highest(F.col(f"all_{name}"), margin)
+        return F.when(F.col("texts") < MIN_TEXTS, whole + F.col("texts") / MIN_TEXTS * (own - whole)).otherwise(own)
 
-    sketches = store(measured.groupBy("lang", "source").agg(
+    sketches = store(measured.where("NOT base_failed").groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("texts"), *[F.kll_sketch_agg_double(name).alias(name) for name in MARGINS]))
     by_lang = sketches.groupBy(F.col("lang").alias("_lang")).agg(
         *[F.kll_merge_agg_double(name).alias(f"all_{name}") for name in MARGINS])
     return sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang"))).select("lang", "source", *[
-        highest(F.when(F.col("texts") < MIN_TEXTS, F.col(f"all_{name}")).otherwise(F.col(name)), margin)
-        .alias(f"most_{name}") for name, margin in MARGINS.items()])
+        blended(name, margin).alias(f"most_{name}") for name, margin in MARGINS.items()])
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -91,7 +103,8 @@ def judge(docs: DataFrame) -> DataFrame:
     usual = F.lit(True)
     for name in MARGINS:
         usual &= F.col(name) <= F.col(f"most_{name}")
-    return counts.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))) \
+    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
+    return counts.join(limits, same, "left") \
         .withColumn("kept", ~F.col("base_failed") & usual) \
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                 "base_failed", "kept", "row_key")

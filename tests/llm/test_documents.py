@@ -190,6 +190,23 @@ def test_fingerprints_estimate_containment(docs, rows):
     found = {r.doc_id: r for r in fingerprints.fingerprints(docs).collect()}
     assert found[18].fingerprint == found[21].fingerprint
     assert found[0].fingerprint == "" and found[9].fingerprint
+@pytest.mark.parametrize("size", [100, 1000])
+def test_symbols_are_rejected_where_they_are_most_of_a_source(spark, size):
+    rng = random.Random(size)
+
+    def text(share):
+        return " ".join("#" if rng.random() < share else f"w{rng.randrange(10 ** 6)}" for _ in range(100))
+
+    # Made-up sources: three of five texts are full of symbols; code, where all texts hold some; prose.
+    docs = [(k, text(rng.uniform(0.3, 0.45) if k % 5 < 3 else 0), "en", "mixed") for k in range(size)]
+    docs += [(size + k, text(rng.uniform(0.1, 0.3)), "en", "code") for k in range(400)]
+    docs += [(size + 400 + k, text(0), "en", "prose") for k in range(2000)]
+    judged = quality_rules.judge(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string"))
+    kept = {r.doc_id: r.kept for r in judged.where("NOT base_failed").collect()}
+    assert len(kept) == len(docs)
+    assert all(stays == (k >= size or k % 5 > 2) for k, stays in kept.items())
+
+
     pair = docs.sparkSession.createDataFrame(
         [(found[18].sketch, found[27].sketch, found[60].sketch)], "a array<long>, b array<long>, c array<long>")
     near, far = pair.select(fingerprints.likeness("a", "b"), fingerprints.likeness("a", "c")).first()
