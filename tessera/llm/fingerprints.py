@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-# Hashes are kept below this share of their range.
-FRACTION = 1 / 8
+# Hashes are kept below this share of their range.  With half of them, a text of
+# a dozen shingles almost surely keeps some that a longer text can share.
+FRACTION = 1 / 2
 
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\\x20\\x09-\\x0D]+', 0)"
 _SHINGLES = "xxhash64(get(w, i), get(w, i + 1), get(w, i + 2), get(w, i + 3), x)"

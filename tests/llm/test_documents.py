@@ -246,5 +246,17 @@ def test_repeated_rows_keep_their_text(spark, parts):
 
 
 def test_checksum_of_ids_is_unsigned(docs):
+def test_short_texts_are_found_in_longer_ones(spark):
+    rng = random.Random(4)
+    rows = []
+    for _ in range(300):
+        words = [f"w{rng.randrange(10 ** 6)}" for _ in range(300)]
+        rows.append((" ".join(words[100:117 + rng.randrange(12)]), " ".join(words)))
+    found = spark.createDataFrame(rows, "short string, long string").select(
+        fingerprints.sketch("short").alias("a"), fingerprints.sketch("long").alias("b")) \
+        .select(fingerprints.likeness("a", "b").alias("near")).collect()
+    assert sum(r.near == 1 for r in found) >= 299
+
+
     row = packing.packed_documents(docs.where("doc_id = 0")).first()
     assert row.ids_crc32 == zlib.crc32(bytes(4)) and row.length == 1
