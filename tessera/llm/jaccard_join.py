@@ -188,6 +188,16 @@ def _size_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               | {"n_shingles": pa.array(sizes, pa.int64())})
 
 
+def _text_classes(docs: DataFrame) -> DataFrame:
+    """(doc_id, row_key, n_shingles, class) of every row; near duplicates are of one class."""
+    texts = docs.select("doc_id", row_key().alias("row_key"), text_key().alias("key"), "text")
+    groups = store(connected_components(similar_links(shared_profiles(texts.select("key", "text"))))
+                   .withColumnRenamed("node", "key"))
+    return store(texts.mapInArrow(_size_rows, "doc_id long, row_key long, key long, n_shingles long")
+                 .join(small_side(groups), "key", "left")
+                 .select("doc_id", "row_key", "n_shingles", F.coalesce("component", "key").alias("class")))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, row_key, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -198,12 +208,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     component takes its id from rows that have one.  Repeated rows stay
     repeated.  Further columns are ignored.
     """
-    texts = docs.select("doc_id", row_key().alias("row_key"), text_key().alias("key"), "text")
-    groups = store(connected_components(similar_links(shared_profiles(texts.select("key", "text"))))
-                   .withColumnRenamed("node", "key"))
-    sized = store(texts.mapInArrow(_size_rows, "doc_id long, row_key long, key long, n_shingles long")
-                  .join(small_side(groups), "key", "left")
-                  .select("doc_id", "row_key", "n_shingles", F.coalesce("component", "key").alias("class")))
+    sized = _text_classes(docs)
     least = sized.where("n_shingles > 0").groupBy("class").agg(
         F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n")).where("n > 1").select("class", "least")
     return sized.join(least, "class", "left").select(
@@ -212,9 +217,23 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with all columns; of near duplicates only the one with the smallest doc_id."""
-    others = near_duplicate_groups(docs).where("NOT doc_id <=> component_id")
-    return without(docs, store(others.select("row_key").distinct()))
+    """``docs`` with all columns; of near duplicates only one row, with the smallest doc_id (null last).
+
+    Of identical rows one stays.  Other texts without words are no duplicates
+    and stay too.
+    """
+    rows = _text_classes(docs).select("doc_id", "row_key", F.when(F.col("n_shingles") > 0, F.col("class"))
+                                      .otherwise(F.col("row_key")).alias("class"))
+    first = rows.groupBy("class").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "row_key")).alias("first"),
+        F.count(F.lit(1)).alias("n")).where("n > 1").select("class", F.col("first.row_key").alias("first"))
+    several = store(rows.join(first, "class").groupBy("row_key", (F.col("row_key") == F.col("first")).alias("stays"))
+                    .agg(F.count(F.lit(1)).alias("n")).where("n > 1 OR NOT stays"))
+    # Only rows that stay and are repeated have to meet by their key.
+    repeated = store(several.where("stays").select(F.col("row_key").alias("_row_key")))
+    once = docs.withColumn("_row_key", row_key()).join(small_side(repeated), "_row_key", "left_semi") \
+        .dropDuplicates(["_row_key"]).select(*docs.columns)
+    return without(docs, several.select("row_key")).unionAll(once)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

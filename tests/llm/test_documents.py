@@ -91,7 +91,21 @@ def test_one_of_each_group_stays(odd_docs):
     kept = jaccard_join.keep_one_of_each_group(odd_docs)
     assert kept.columns == odd_docs.columns
     ids = [row.doc_id for row in kept.collect()]
-    assert None not in ids and 21 not in ids and ids.count(18) == 3
+    assert None not in ids and 21 not in ids and ids.count(18) == 1
+
+
+def test_one_row_stays_of_repeated_rows_and_ids(spark):
+    rng = random.Random(3)
+    one, two, three = (" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(80)) for _ in range(3))
+    # Near copies under one doc_id, a group without doc_ids, and different texts under one doc_id.
+    docs = spark.createDataFrame(
+        [(1, one, "a"), (1, one + " end", "b"), (None, two, "c"), (None, two, "d"), (None, two + " end", "e"),
+         (5, three, "f"), (5, "short other text", "g"), (7, None, "h"), (7, None, "i"), (8, "", "j"), (9, "", "k")],
+        "doc_id long, text string, extra string")
+    kept = [(r.doc_id, (r.text or "").removesuffix(" end"))
+            for r in jaccard_join.keep_one_of_each_group(docs).collect()]
+    assert Counter(kept) == Counter(
+        [(1, one), (None, two), (5, three), (5, "short other text"), (7, ""), (8, ""), (9, "")])
 
 
 def test_packing_is_gapless_lossless_and_tight(docs, rows):
