@@ -122,6 +122,16 @@ def test_packing_is_gapless_lossless_and_tight(docs, rows):
     assert pieces.sequence_id.nunique() <= -(-pieces.length.sum() // 2048) + 1
 
 
+def test_added_tokens_have_their_own_ids():
+    # Made-up texts that quote the end mark, whole and cut off.
+    encode = token_ids.encoder(token_ids.vocabulary_path())
+    tokenizer = Tokenizer.from_file(token_ids.vocabulary_path().replace(".tiktoken", ".json"))
+    for text in ("ends <|endoftext|> here", "ends  <|endoftext|>\n<|endoftext|><|endoftext|", "<|endoftext|>", "<|end"):
+        ids = np.frombuffer(encode(text), np.uint32).tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+        assert (50256 in ids) == ("<|endoftext|>" in text)
+
+
 def test_run_packing_equals_piece_by_piece_packing():
     rng = random.Random(1)
     for _ in range(50):
