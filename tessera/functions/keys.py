@@ -6,19 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def unique_keys(entries: Column, reserved: list[str], reserved_prefix: str | None = None,
-                sep: str = "_") -> Column:
+def unique_keys(entries: Column, reserved: list[str] | Column, sep: str = "_") -> Column:
     """Give every (key, value) entry of an array a distinct key, keeping all values.
 
     Entries are taken in order: a key keeps its name if it is neither
     reserved nor taken earlier, otherwise it becomes ``key + sep + i`` for
     the smallest ``i >= 1`` that is free.  So ``a, a, a_1`` gives
-    ``a, a_1, a_1_1`` and ``a_1, a, a`` gives ``a_1, a, a_2``.  A name that
-    starts with ``reserved_prefix`` always gets a suffix.  The fold is a
-    single ``aggregate`` over the array, evaluated row by row in the JVM.
+    ``a, a_1, a_1_1`` and ``a_1, a, a`` gives ``a_1, a, a_2``.  ``reserved``
+    may be an array column, so that every row has names of its own.  The fold
+    is a single ``aggregate`` over the array, evaluated row by row in the JVM.
     Returns an array of (raw_key, final_key, value).
     """
-    fixed = F.array(*[F.lit(r) for r in reserved]) if reserved else F.array().cast("array<string>")
+    fixed = reserved if isinstance(reserved, Column) else F.array(*map(F.lit, reserved)).cast("array<string>")
 
     def blocked(taken: Column, name: Column) -> Column:
         return F.array_contains(taken, name) | F.array_contains(fixed, name)
@@ -26,14 +25,11 @@ def unique_keys(entries: Column, reserved: list[str], reserved_prefix: str | Non
     def step(acc, e):
         taken = acc["taken"]
         key = e["key"]
-        # Among size(taken) + len(reserved) + 1 suffixes at least one is free.
-        limit = F.size(taken) + F.lit(len(reserved) + 1)
+        # There is one suffix more than names that could take one.
+        limit = F.size(taken) + F.size(fixed) + 1
         free = F.filter(F.sequence(F.lit(1), limit),
                         lambda i: ~blocked(taken, F.concat(key, F.lit(sep), i.cast("string"))))
-        own = ~blocked(taken, key)
-        if reserved_prefix:
-            own = own & ~key.startswith(reserved_prefix)
-        final = F.when(own, key).otherwise(
+        final = F.when(~blocked(taken, key), key).otherwise(
             F.concat(key, F.lit(sep), F.get(free, 0).cast("string")))
         item = F.struct(key.alias("raw_key"), final.alias("final_key"),
                         e["value"].alias("value"))

@@ -18,9 +18,9 @@ def strip_unicode(c: Column) -> Column:
     return F.regexp_replace(c, _STRIP, "")
 
 
-def is_blank(c: Column) -> Column:
-    """True for null, empty or all-white-space text."""
-    return c.isNull() | (strip_unicode(c) == "")
+def remove_unicode_space(c: Column) -> Column:
+    """Remove all Unicode white space."""
+    return F.regexp_replace(c, f"(?U){_WS}", "")
 
 
 def collapse_html_space(c: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Catalog export: wide tables with dynamic attribute columns, JSON Lines, CSV, page archive."""
+"""Catalog export: JSON Lines, CSV with one column per key, and the page archive."""
 
 from __future__ import annotations
 
@@ -7,53 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import add_row_index
-
 RUN_FORMAT = "yyyy-MM-dd-HHmm"
 
 
-def attribute_key_order(products: DataFrame, attrs_col: str = "attrs",
-                        position_col: str = "position") -> DataFrame:
-    """Distinct attribute keys in first-seen order over the sorted products.
-
-    ``products`` carry a sort position and an array of (final_key, value)
-    attributes.  Returns (final_key, column_order, products): the 0-based
-    rank of each key's first appearance and how many products carry it.
-    The ranking is a range-partitioned sort, not a single-task window.
-    """
-    keys = (products.select(position_col, F.posexplode(attrs_col).alias("_ord", "_a"))
-            .groupBy(F.col("_a.final_key").alias("final_key"))
-            .agg(F.min(F.struct(position_col, "_ord")).alias("_first"),
-                 F.count(F.lit(1)).alias("products")))
-    ranked = add_row_index(keys, [F.col("_first"), F.col("final_key")], name="column_order")
-    return ranked.select("final_key", F.col("column_order").cast("int").alias("column_order"),
-                         "products")
-
-
-def widen_attributes(products: DataFrame, key_order: DataFrame, fixed: list[str],
-                     attrs_col: str = "attrs",
-                     max_columns: int = 10_000) -> tuple[DataFrame, list[str]]:
-    """One column per dynamic key, in first-seen order; absent keys are null.
-
-    Only the distinct key list (bounded by ``max_columns``, checked) reaches
-    Spark's driver; the values are looked up in a per-row map, so widening needs
-    no shuffle.  Keys are arbitrary page text (empty, dotted, differing only
-    in case), so columns get positional names ``a0, a1, ...``; the real
-    names are returned alongside, for the export header.  Returns (wide
-    table, attribute names in column order).
-    """
-    n = key_order.count()
-    if n > max_columns:
-        raise ValueError(f"{n} attribute keys exceed the limit of {max_columns} columns")
-    keys = [r["final_key"] for r in key_order.orderBy("column_order").collect()]
-    m = F.map_from_entries(F.transform(F.col(attrs_col),
-                                       lambda a: F.struct(a["final_key"], a["value"])))
-    cols = [F.col(c) for c in fixed] + [
-        F.element_at(m, F.lit(k)).alias(f"a{i}") if k is not None else F.lit(None).alias(f"a{i}")
-        for i, k in enumerate(keys)]
-    return products.select(*cols), keys
-
-
 def combine_catalogs(*catalogs: DataFrame) -> DataFrame:
     """Append product records of several seeds or layouts; key sets may differ
     (missing columns become null) and repeated records stay."""
@@ -68,36 +24,36 @@ def stamp_export_date(df: DataFrame, day: dt.date | None = None) -> DataFrame:
     return df.withColumn("export_date", F.lit(day) if day else F.current_date())
 
 
-def write_json_snapshot(records: DataFrame, entries: Column, path: str) -> None:
-    """JSON Lines, one object per record holding only the keys it has, non-ASCII unescaped.
-
-    ``entries`` is an array of (key, value) with unique keys per record.
-    """
-    (records.select(F.to_json(F.map_from_entries(entries)).alias("value"))
+def write_json_snapshot(records: DataFrame, path: str, record: str = "record") -> None:
+    """JSON Lines, one object per record holding only the keys it has, non-ASCII unescaped."""
+    (records.select(F.to_json(F.map_from_entries(record), {"ignoreNullFields": "false"}).alias("value"))
      .write.mode("errorifexists").text(path))
 
 
-def write_csv_export(wide: DataFrame, names: list[str], path: str,
-                     position_col: str = "position") -> None:
-    """CSV with a leading unnamed index column, values written as pandas writes them.
+def csv_line(values: Column) -> Column:
+    """Values as one CSV line: a null or empty one is bare, and only those that need quotes have them."""
+    def cell(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike('[",\\r\\n]'), quoted).otherwise(F.coalesce(value, F.lit("")))
+
+    return F.array_join(F.transform(values, cell), ",")
 
-    Column names may repeat up to case or be empty, which a schema cannot
-    hold, so the header travels as the first row of the ordered output: all
-    values are written as text, rows are range-partitioned by position and
-    written in order.  Quotes are doubled, empty strings are written bare,
-    nothing is trimmed.
+
+def write_csv_export(wide: DataFrame, path: str, position: str = "position") -> None:
+    """CSV part files in order, with a header line first and a leading unnamed index column.
+
+    ``wide`` holds a position, an array ``values``, the header as the row at
+    position -1, and any further columns, which come last under their names.
     """
-    cols = [c for c in wide.columns if c != position_col]
-    body = wide.select(F.col(position_col).cast("long").alias("_pos"),
-                       F.col(position_col).cast("string").alias("_c0"),
-                       *[F.col(c).cast("string").alias(f"_c{i + 1}") for i, c in enumerate(cols)])
-    header = wide.sparkSession.createDataFrame(
-        [(-1, "", *names)], body.schema)
-    (header.unionByName(body).repartitionByRange("_pos").sortWithinPartitions("_pos").drop("_pos")
-     .write.mode("errorifexists")
-     .option("header", "false").option("escape", '"').option("emptyValue", "")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
+    def cells(column: str) -> Column:
+        return F.when(F.col(position) < 0, F.lit(column)).otherwise(F.col(column).cast("string"))
+
+    index = F.when(F.col(position) >= 0, F.col(position).cast("string"))
+    extra = [cells(column) for column in wide.columns if column not in (position, "values")]
+    lines = wide.select(position, csv_line(F.concat(F.array(index), "values", F.array(*extra).cast("array<string>")))
+                        .alias("value"))
+    (lines.repartitionByRange(position).sortWithinPartitions(position).select("value")
+     .write.mode("errorifexists").text(path))
 
 
 def write_page_archive(pages: DataFrame, path: str, run_ts: dt.datetime) -> DataFrame:

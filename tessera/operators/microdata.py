@@ -19,6 +19,7 @@ from tessera.functions.urls import resolve_url, strip_fragment
 from tessera.functions.xpath import all_text, first_value, first_values, has_class, text_nodes
 from tessera.operators.html_fragments import fragment_of, fragments_of
 from tessera.operators.ordering import add_row_index
+from tessera.operators.records import ENTRIES, fields, keys
 
 PRODUCT_TYPE = "http://schema.org/Product"
 BREADCRUMB_TYPE = "http://schema.org/BreadcrumbList"
@@ -26,11 +27,11 @@ BREADCRUMB_TYPE = "http://schema.org/BreadcrumbList"
 OVERVIEW_PREFIX = "Описание "
 OVERVIEW_TOP = "Описание топ"
 OVERVIEW_TEXT = "Описание текст"
-# Fixed fields of a microdata product; attributes may not take these names,
-# nor any name starting with "list_".
+# Fixed fields of a product card and of a product page, in the order of the export.
+CARD_FIELDS = ["list_url", "list_title", "list_city", "list_name", "list_price_text", "list_price_attr",
+               "list_price_hidden", "list_price_older", "list_discount", "list_meas"]
 DETAIL_FIELDS = ["url", "filename", "city", "breadcrumbs", "last_breadcrumb", "name", "price",
                  "price_text", "price_old", "price_discount", "meas"]
-RESERVED_PREFIX = "list_"
 SKU_KEY = "Артикул"
 CODE_KEY = "Код товара"
 
@@ -56,8 +57,8 @@ _NAME_LINK = "(//a[@itemprop='name'])[1]"
 _PRICE_BLOCK = "(//div[@id='mnogo_prd_price'])[1]"
 
 
-def _city(page: Column) -> Column:
-    return F.coalesce(first_value(page, "//*[contains(@class, 'city')]"), F.lit(""))
+def _city(page: Column, tag: str = "*") -> Column:
+    return F.coalesce(first_value(page, f"//{tag}[contains(@class, 'city')]"), F.lit(""))
 
 
 def microdata_cards(good_lists: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def microdata_cards(good_lists: DataFrame) -> DataFrame:
     page = fragment_of("page")
     pages = good_lists.select("page_id", "url", "fetched_at", "fragments",
                               all_text(page, "//h1").alias("list_title"),
-                              _city(page).alias("list_city"))
+                              _city(page, "a").alias("list_city"))
     cards = fragments_of(pages, "card", "page_id", "url", "fetched_at", "list_title",
                          "list_city")
     xml = F.col("xml")
@@ -176,18 +177,44 @@ def spec_table_attrs(good_products: DataFrame) -> DataFrame:
     return _explode_entries(good_products, spec_entries())
 
 
-def detail_attributes() -> Column:
-    """Every attribute of a product page with a unique key: array of
-    (raw_key, final_key, value) in page order."""
-    return unique_keys(F.concat(overview_entries(), spec_entries()), DETAIL_FIELDS,
-                       RESERVED_PREFIX)
+def page_entries() -> Column:
+    """Every attribute of a product page in page order, under the name that the page gives it."""
+    return F.concat(overview_entries(), spec_entries())
 
 
-def unique_attr_keys(good_products: DataFrame) -> DataFrame:
-    return (good_products.select("page_id", F.posexplode(detail_attributes()).alias("_i", "_a"))
-            .select("page_id", (F.col("_i") + 1).cast("int").alias("ord"),
-                    F.col("_a.raw_key").alias("raw_key"), F.col("_a.final_key").alias("final_key"),
-                    F.col("_a.value").alias("value")))
+def card_records(cards: DataFrame, good_lists: DataFrame) -> DataFrame:
+    """(page_id, card_pos, card): each card's fields, then its labels under free names, then its stock note."""
+    labels = card_label_attrs(good_lists).withColumn("part", F.lit(1)).unionByName(
+        card_positional_attrs(good_lists).withColumn("part", F.lit(2))) \
+        .groupBy("page_id", "card_pos").agg(
+            F.sort_array(F.collect_list(F.struct("part", "ord", "key", "value"))).alias("labels"))
+    entries = F.concat(F.coalesce(F.transform("labels", lambda x: F.struct(x["key"], x["value"])),
+                                  F.array().cast(ENTRIES)), fields(["list_instock"]))
+    return cards.join(labels, ["page_id", "card_pos"], "left").select(
+        "page_id", "card_pos", F.concat(fields(CARD_FIELDS), _named(unique_keys(entries, CARD_FIELDS))).alias("card"))
+
+
+def _named(attrs: Column) -> Column:
+    return F.transform(attrs, lambda a: F.struct(a["final_key"].alias("key"), a["value"].alias("value")))
+
+
+def with_attributes(pages: DataFrame) -> DataFrame:
+    """Add ``attrs``, the array (raw_key, final_key, value) of each page's ``entries`` under free names.
+
+    Taken are the fixed names, and those in ``card`` where the page belongs to one.
+    """
+    taken = F.concat(F.array(*map(F.lit, DETAIL_FIELDS)), F.coalesce(keys(F.col("card")), F.array().cast("array<string>")))
+    return pages.withColumn("attrs", unique_keys(F.col("entries"), taken))
+
+
+def unique_attr_keys(pages: DataFrame) -> DataFrame:
+    return (pages.select("page_id", F.posexplode("attrs").alias("_i", "_a"))
+            .select("page_id", (F.col("_i") + 1).cast("int").alias("ord"), "_a.raw_key", "_a.final_key", "_a.value"))
+
+
+def product_records(products: DataFrame) -> DataFrame:
+    """Add ``record``: the card's fields, the page's fixed fields and its attributes, all under distinct names."""
+    return products.withColumn("record", F.concat("card", fields(DETAIL_FIELDS), _named(F.col("attrs"))))
 
 
 def breadcrumbs(good_products: DataFrame) -> DataFrame:
@@ -227,18 +254,11 @@ def join_details_inner(distinct_urls: DataFrame, details: DataFrame) -> DataFram
     """
     d = details.select(F.col("request_url").alias("product_url"),
                        F.col("page_id").alias("detail_page_id"), "url", "name", "price",
-                       *[c for c in details.columns if c in ("attrs",)])
+                       *[c for c in details.columns if c in ("entries",)])
     return (distinct_urls.join(d, "product_url")
             .withColumnRenamed("page_id", "card_page_id"))
 
 
-def list_page_header(good_lists: DataFrame) -> DataFrame:
-    """Title (all h1 text) and city of each good microdata list page."""
-    page = fragment_of("page")
-    return good_lists.select("page_id", all_text(page, "//h1").alias("list_title"),
-                             _city(page).alias("list_city"))
-
-
 def sort_microdata_catalog(products: DataFrame) -> DataFrame:
     """Catalog order with a 0-based ``position``.
 

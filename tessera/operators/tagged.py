@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.html import SELF_MARK, Selector
-from tessera.functions.numbers import parse_grouped_number, parse_number
+from tessera.functions.keys import unique_keys
+from tessera.functions.numbers import parse_number, shown_amount
 from tessera.functions.text import collapse_html_space
 from tessera.functions.urls import resolve_url
 from tessera.functions.xpath import first_value, first_values
 from tessera.operators.html_fragments import fragment_of, fragments_of
 from tessera.operators.ordering import add_row_index
+from tessera.operators.records import ENTRIES, fields, overlay
 
 HOME_SELECTORS = {"anchor": Selector("a")}
 LIST_SELECTORS = {"card": Selector("a", (("data-qa", "eq", "product-name"),), climb=2)}
@@ -31,6 +33,12 @@ _TITLE = "(//div[@data-testid='product-title_mf-pdp'])[1]"
 _REGULAR = "(//showcase-price-view[@slot='primary-price'])[1]"
 _DISCOUNT = "(//div[@data-qa='oph-price'])[1]"
 SLOTS = ["price", "fract", "currency", "unit"]
+# Fixed fields of a product card and of a product page, in the order of the export.
+CARD_FIELDS = ["list_url", "list_title", "list_city", "prod_dom_url", "prod_abs_url", "prod_list_name",
+               "prod_list_sku", "prod_list_price", "prod_list_unit", "prod_list_old_price", "prod_list_old_unit"]
+DETAIL_FIELDS = ["url", "filename", "city", "breadcrumbs", "last_breadcrumb", "sku_text", "sku", "name",
+                 "availability", "price_view", "fract_view", "currency_view", "unit_view", "price_new", "unit_new",
+                 "price_old", "unit_old", "price", "priceCurrency"]
 
 
 def visible(c: Column) -> Column:
@@ -243,27 +251,44 @@ def tagged_sort_keys(joined: DataFrame) -> list[Column]:
 
 
 def cheapest_per_category(cards_by_seed: DataFrame, k: int = 24) -> DataFrame:
-    """The ``k`` cheapest distinct products per seed category.
+    """The ``k`` cheapest distinct products per seed category; unreadable prices come last.
 
     Each product keeps its lowest price (grouped aggregate), then a
     per-seed ``row_number`` limited to ``k``; the planner pushes the limit
     below the shuffle, so a large category never sorts whole in one task.
     """
-    price = parse_grouped_number(F.col("prod_list_price"))
+    price = shown_amount(F.col("prod_list_price"))
     best = (cards_by_seed.filter(F.col("prod_abs_url").isNotNull())
             .groupBy("seed_id", "category", "prod_abs_url")
             .agg(F.min(price).alias("price_value")))
-    w = Window.partitionBy("seed_id").orderBy("price_value", "prod_abs_url")
+    w = Window.partitionBy("seed_id").orderBy(F.asc_nulls_last("price_value"), "prod_abs_url")
     return (best.withColumn("rank", F.row_number().over(w).cast("int"))
             .filter(F.col("rank") <= k)
             .select("seed_id", "category", "rank", "prod_abs_url", "price_value"))
 
 
-def list_page_header(good_lists: DataFrame) -> DataFrame:
-    """Title and city of each good tagged list page (visible text, null when missing)."""
-    head = first_values(fragment_of("page"), {"title": "//h1[@data-qa-title]", "city": _REGIONS})
-    return good_lists.select("page_id", visible(head["title"]).alias("list_title"),
-                             visible(head["city"]).alias("list_city"))
+def detail_records(pages: DataFrame, filenames: DataFrame) -> DataFrame:
+    """(page_id, detail): each product page's fixed fields, then its definition lists under free names.
+
+    ``pages`` come from :func:`with_page_fields`; ``filenames`` are (page_id, filename).
+    """
+    attrs = definition_list_attrs(pages).groupBy("page_id").agg(
+        F.sort_array(F.collect_list(F.struct("ord", "key", "value"))).alias("attrs"))
+    rows = tagged_details(pages).join(tagged_prices(pages), "page_id") \
+        .join(tagged_breadcrumbs(pages).select("page_id", "breadcrumbs", "last_breadcrumb"), "page_id") \
+        .join(filenames, "page_id", "left").join(attrs, "page_id", "left") \
+        .withColumnRenamed("price_currency", "priceCurrency")
+    named = unique_keys(F.coalesce(F.transform("attrs", lambda x: F.struct(x["key"], x["value"])),
+                                   F.array().cast(ENTRIES)), DETAIL_FIELDS)
+    return rows.select("page_id", F.concat(fields(DETAIL_FIELDS), F.transform(
+        named, lambda a: F.struct(a["final_key"].alias("key"), a["value"].alias("value")))).alias("detail"))
+
+
+def product_records(joined: DataFrame, details: DataFrame) -> DataFrame:
+    """Add ``record``: every card's fields, with those of its valid product page laid over them."""
+    details = details.withColumnRenamed("page_id", "detail_page_id")
+    return joined.join(details, "detail_page_id", "left").withColumn("record", overlay(
+        fields(CARD_FIELDS), F.coalesce("detail", F.array().cast(ENTRIES)))).drop("detail")
 
 
 def sort_tagged_catalog(joined: DataFrame) -> DataFrame:

@@ -16,11 +16,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.keys import unique_keys
 from tessera.functions.numbers import parse_grouped_number, parse_number
 from tessera.functions.urls import strip_fragment
 from tessera.operators import captures as cap
-from tessera.operators import export, microdata as md, tagged as tg
+from tessera.operators import export, microdata as md, records, tagged as tg
 from tessera.session import checkpoint_root, new_run_dir
 from tessera.sources.catalog import read_captures, read_seeds
 
@@ -37,13 +36,18 @@ class Crawl:
     """The stages of one crawl's catalog, each built lazily and at most once."""
 
     def __init__(self, spark: SparkSession, folder: str,
-                 pairs: tuple[tuple[str, str], ...] | None = None) -> None:
+                 pairs: tuple[tuple[str, str], ...] | None = None, from_seeds: bool = False) -> None:
+        """``pairs`` names the (layout, kind) of the pages to read, all by default.
+
+        With ``from_seeds`` only list pages count that the seeds lead to within their page limits.
+        """
         self.spark = spark
         checkpoint_root(spark)
         self.folder = folder.rstrip("/")
         self.captures = read_captures(spark, f"{self.folder}/captures.parquet")
         self.seeds = read_seeds(spark, f"{self.folder}/crawl_seeds.parquet")
         self.pairs = pairs
+        self.from_seeds = from_seeds
 
     # -- parsing and first good captures -----------------------------------
     @cached_property
@@ -74,17 +78,35 @@ class Crawl:
     def good_of(self, layout: str, kind: str) -> DataFrame:
         return self.good.filter((F.col("layout") == layout) & (F.col("kind") == kind))
 
+    def list_pages(self, layout: str) -> DataFrame:
+        """Good list pages whose cards belong to the catalog."""
+        pages = self.good_of(layout, "list")
+        return pages.join(self.walk.select("page_id"), "page_id", "left_semi") if self.from_seeds else pages
+
+    @cached_property
+    def paths(self) -> DataFrame:
+        """(page_id, host, final_path): where the archive keeps each stored page."""
+        return cap.unique_archive_paths(cap.archive_paths(self.captures)).checkpoint()
+
+    @property
+    def filenames(self) -> DataFrame:
+        return self.paths.select("page_id", F.col("final_path").alias("filename"))
+
     # -- microdata ---------------------------------------------------------
     @cached_property
     def md_cards(self) -> DataFrame:
-        return md.microdata_cards(self.good_of(MD, "list")).checkpoint()
+        return md.microdata_cards(self.list_pages(MD)).checkpoint()
+
+    @cached_property
+    def md_card_records(self) -> DataFrame:
+        return md.card_records(self.md_cards, self.list_pages(MD)).checkpoint()
 
     @cached_property
     def md_details(self) -> DataFrame:
         pages = self.good_of(MD, "product")
         details = md.microdata_details(pages)
-        attrs = pages.select("page_id", md.detail_attributes().alias("attrs"))
-        return details.join(attrs, "page_id").checkpoint()
+        entries = pages.select("page_id", md.page_entries().alias("entries"))
+        return details.join(entries, "page_id").checkpoint()
 
     @cached_property
     def md_distinct(self) -> DataFrame:
@@ -94,15 +116,35 @@ class Crawl:
     def md_inner(self) -> DataFrame:
         return md.join_details_inner(self.md_distinct, self.md_details)
 
+    @cached_property
+    def md_attributes(self) -> DataFrame:
+        """(page_id, card, attrs) of every good product page; ``card`` is null where no card leads to it."""
+        cards = self.md_inner.select("detail_page_id", "card_page_id", "card_pos").join(
+            self.md_card_records.withColumnRenamed("page_id", "card_page_id"), ["card_page_id", "card_pos"]) \
+            .select(F.col("detail_page_id").alias("page_id"), "card")
+        return md.with_attributes(self.md_details.select("page_id", "entries").join(cards, "page_id", "left")) \
+            .drop("entries").checkpoint()
+
     @cached_property
     def md_sorted(self) -> DataFrame:
-        """Inner-joined products in catalog order, with a 0-based position."""
-        return md.sort_microdata_catalog(self.md_inner)
+        """Inner-joined products with their attributes in catalog order, with a 0-based position."""
+        return md.sort_microdata_catalog(self.md_inner.drop("entries").join(
+            self.md_attributes.withColumnRenamed("page_id", "detail_page_id"), "detail_page_id"))
+
+    @cached_property
+    def md_records(self) -> DataFrame:
+        """(product_url, position, record): every product with all its fields."""
+        pages = self.md_details.drop("request_url", "entries") \
+            .join(md.breadcrumbs(self.good_of(MD, "product")).drop("layout", "crumbs"), "page_id") \
+            .join(self.filenames, "page_id", "left").withColumnRenamed("page_id", "detail_page_id")
+        products = self.md_sorted.select("product_url", "position", "detail_page_id", "card", "attrs")
+        return md.product_records(products.join(pages, "detail_page_id")) \
+            .select("product_url", "position", "record").checkpoint()
 
     # -- tagged ------------------------------------------------------------
     @cached_property
     def tg_cards(self) -> DataFrame:
-        return tg.tagged_cards(self.good_of(TG, "list")).checkpoint()
+        return tg.tagged_cards(self.list_pages(TG)).checkpoint()
 
     @cached_property
     def tg_pages(self) -> DataFrame:
@@ -120,6 +162,13 @@ class Crawl:
                                     tg.tagged_details(self.tg_pages),
                                     tg.tagged_prices(self.tg_pages))
 
+    @cached_property
+    def tg_records(self) -> DataFrame:
+        """(page_id, card_pos, position, record): every card with all its fields, in catalog order."""
+        details = tg.detail_records(self.tg_pages, self.filenames).checkpoint()
+        return tg.product_records(tg.sort_tagged_catalog(self.tg_left), details) \
+            .select("page_id", "card_pos", "position", "record").checkpoint()
+
     @cached_property
     def category_links(self) -> DataFrame:
         return tg.category_links(self.seeds, self.good_of(TG, "home"))
@@ -267,7 +316,7 @@ def card_positional_attrs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def microdata_details(spark: SparkSession, folder: str) -> DataFrame:
-    return Crawl(spark, folder, MD_PRODUCT).md_details.drop("attrs")
+    return Crawl(spark, folder, MD_PRODUCT).md_details.drop("entries")
 
 
 def overview_attrs(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,7 +328,7 @@ def spec_table_attrs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_attr_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return md.unique_attr_keys(Crawl(spark, folder, MD_PRODUCT).good_of(MD, "product"))
+    return md.unique_attr_keys(Crawl(spark, folder, MD_BOTH).md_attributes)
 
 
 def distinct_product_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,7 +348,15 @@ def sort_microdata_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attribute_key_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    return export.attribute_key_order(Crawl(spark, folder, MD_BOTH).md_sorted)
+    """The attribute keys of the microdata product pages in the order in which the sorted catalog shows them."""
+    products = Crawl(spark, folder, MD_BOTH).md_sorted.withColumn("record", F.transform(
+        "attrs", lambda a: F.struct(a["final_key"].alias("key"))))
+    return records.key_order(products).withColumnRenamed("key", "final_key")
+
+
+def microdata_product_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every microdata product field by field, as the export holds it."""
+    return records.explode_fields(Crawl(spark, folder, MD_BOTH).md_records, ["product_url"])
 
 
 # ---------------------------------------------------------------------------
@@ -351,6 +408,11 @@ def sort_tagged_catalog(spark: SparkSession, folder: str) -> DataFrame:
                        "prod_dom_url")
 
 
+def tagged_product_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tagged card field by field, with the fields of its product page laid over it."""
+    return records.explode_fields(Crawl(spark, folder, TG_BOTH).tg_records, ["page_id", "card_pos"])
+
+
 def cheapest_per_category(spark: SparkSession, folder: str, k: int = 24) -> DataFrame:
     crawl = Crawl(spark, folder, LISTS)
     reached = crawl._walk(apply_limit=False).filter(F.col("page_id").isNotNull())
@@ -442,134 +504,94 @@ def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _archive_pages(crawl: Crawl, out: str, run_ts: dt.datetime, layout: str) -> DataFrame:
-    caps = crawl.captures.filter(F.col("layout") == layout)
-    paths = cap.unique_archive_paths(cap.archive_paths(caps))
-    pages = paths.join(caps.select("page_id", "html"), "page_id")
+    pages = crawl.paths.join(crawl.captures.filter(F.col("layout") == layout).select("page_id", "html"), "page_id")
     return export.write_page_archive(pages, f"{out}/pages", run_ts)
 
 
-def run_microdata_catalog(crawl: Crawl, out: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                          export_day: dt.date | None = None) -> DataFrame:
-    """The whole microdata crawl: archive, staged JSON snapshots, sorted wide catalog, CSV.
+def _microdata_snapshots(crawl: Crawl, out: str) -> None:
+    """The product records as found, and again in catalog order."""
+    export.write_json_snapshot(crawl.md_records, f"{out}/stage=unsorted")
+    export.write_json_snapshot(crawl.md_records.orderBy("position"), f"{out}/stage=sorted")
+
+
+def _tagged_snapshots(crawl: Crawl, out: str) -> None:
+    """The cards before any product page is read, and again with what the pages add."""
+    cards = crawl.tg_cards.select(records.fields(tg.CARD_FIELDS).alias("record"))
+    export.write_json_snapshot(cards, f"{out}/stage=list")
+    export.write_json_snapshot(crawl.tg_records, f"{out}/stage=details")
+
+
+def _export_wide(products: DataFrame, out: str, export_day: dt.date | None = None) -> DataFrame:
+    """Write the sorted records as CSV with one column per key, without and with the export date.
 
-    Returns the sorted wide table (fixed fields, then one column per
-    attribute key in first-seen order, then the export date).
+    Returns (position, values, export_date); the row at position -1 holds the keys.
     """
-    archive = _archive_pages(crawl, out, run_ts, MD)
-    filenames = archive.select(F.col("page_id").alias("detail_page_id"),
-                               F.concat_ws("/", "host", "final_path").alias("filename"))
-    cards = crawl.md_cards
-    card_entries = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").alias("value"))
-                             for c in MD_CARD_COLUMNS[2:] if c != "product_url"])
-    export.write_json_snapshot(cards, card_entries, f"{out}/json/list")
-    products = (crawl.md_sorted.join(filenames, "detail_page_id", "left")
-                .join(crawl.md_details.select(F.col("page_id").alias("detail_page_id"), "city",
-                                              "price_text", "price_old", "price_discount",
-                                              "meas"), "detail_page_id")
-                .join(cards.select(F.col("page_id").alias("card_page_id"), "card_pos",
-                                   "list_url", "list_title", "list_city", "list_price_text",
-                                   "list_price_attr", "list_price_hidden", "list_price_older",
-                                   "list_discount", "list_meas", "list_instock"),
-                      ["card_page_id", "card_pos"]))
-    fixed = ["position", "list_url", "list_title", "list_city", "list_name", "list_price_text",
-             "list_price_attr", "list_price_hidden", "list_price_older", "list_discount",
-             "list_meas", "list_instock", "url", "filename", "city", "name", "price",
-             "price_text", "price_old", "price_discount", "meas"]
-    products = products.checkpoint()
-    record = F.concat(F.array(*[F.struct(F.lit(c).alias("key"),
-                                         F.col(c).cast("string").alias("value"))
-                                for c in fixed[1:]]),
-                      F.transform("attrs", lambda a: F.struct(a["final_key"].alias("key"),
-                                                              a["value"].alias("value"))))
-    export.write_json_snapshot(products.orderBy("position"), record, f"{out}/json/sorted")
-    keys = export.attribute_key_order(products)
-    wide, names = export.widen_attributes(products, keys, fixed)
+    order = records.key_order(products).checkpoint()
+    wide = records.with_header(records.widen(products, order), order).checkpoint()
+    export.write_csv_export(wide, f"{out}/plain")
     dated = export.stamp_export_date(wide, export_day)
-    export.write_csv_export(wide, fixed[1:] + names, f"{out}/csv/catalog")
-    export.write_csv_export(dated, fixed[1:] + names + ["export_date"], f"{out}/csv/catalog_dated")
+    export.write_csv_export(dated, f"{out}/dated")
     return dated
 
 
+def run_microdata_catalog(crawl: Crawl, out: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                          export_day: dt.date | None = None) -> DataFrame:
+    """The whole microdata crawl: page archive, record snapshots, and the sorted wide catalog as CSV.
+
+    Returns the wide catalog, see :func:`_export_wide`.
+    """
+    _archive_pages(crawl, out, run_ts, MD)
+    _microdata_snapshots(crawl, f"{out}/json")
+    return _export_wide(crawl.md_records, f"{out}/csv", export_day)
+
+
 def run_tagged_catalog(crawl: Crawl, out: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
                        export_day: dt.date | None = None) -> DataFrame:
-    """The whole tagged crawl: archive, list snapshot before details, validation,
-    left join, counts, sort and wide exports.  Returns the sorted wide table."""
+    """The whole tagged crawl: page archive, record snapshots, validation, counts, and the wide catalog as CSV.
+
+    Returns the wide catalog, see :func:`_export_wide`.
+    """
     _archive_pages(crawl, out, run_ts, TG)
-    cards = crawl.tg_cards
-    entries = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").alias("value"))
-                        for c in TG_CARD_COLUMNS[2:]])
-    export.write_json_snapshot(cards, entries, f"{out}/json/list")
-    crawl.tg_valid.filter(~F.col("valid")).write.mode("errorifexists").parquet(
-        f"{out}/quarantine")
+    _tagged_snapshots(crawl, f"{out}/json")
+    crawl.tg_valid.filter(~F.col("valid")).write.mode("errorifexists").parquet(f"{out}/quarantine")
     tg.extraction_summary(crawl.tg_left).write.mode("errorifexists").parquet(f"{out}/summary")
-    pages = crawl.tg_pages
-    attrs = (tg.definition_list_attrs(pages)
-             .groupBy("page_id")
-             .agg(F.sort_array(F.collect_list(F.struct("ord", "key", "value"))).alias("_kv")))
-    details = (tg.tagged_details(pages).drop("name", "sku")
-               .join(tg.tagged_prices(pages).drop("price"), "page_id")
-               .join(attrs, "page_id", "left"))
-    fixed_detail = ["url", "city", "sku_text", "availability", "price_view",
-                    "fract_view", "currency_view", "unit_view", "price_new", "unit_new",
-                    "price_old", "unit_old", "price_currency"]
-    rows = crawl.tg_left.join(
-        details.select(F.col("page_id").alias("detail_page_id"), *fixed_detail, "_kv"),
-        "detail_page_id", "left")
-    rows = rows.withColumn("attrs", unique_keys(
-        F.coalesce(F.transform("_kv", lambda x: F.struct(x["key"].alias("key"),
-                                                           x["value"].alias("value"))),
-                   F.array().cast("array<struct<key:string,value:string>>")),
-        fixed_detail + ["name", "sku", "price", "breadcrumbs", "last_breadcrumb", "filename"]))
-    sorted_rows = tg.sort_tagged_catalog(rows).checkpoint()
-    fixed = ["position", "list_url", "list_title", "list_city", "prod_dom_url", "prod_abs_url",
-             "prod_list_name", "prod_list_sku", "prod_list_price", "prod_list_unit",
-             "prod_list_old_price", "prod_list_old_unit", "name", "sku", "price", *fixed_detail]
-    keys = export.attribute_key_order(sorted_rows)
-    wide, names = export.widen_attributes(sorted_rows, keys, fixed)
-    dated = export.stamp_export_date(wide, export_day)
-    export.write_csv_export(wide, fixed[1:] + names, f"{out}/csv/catalog")
-    export.write_csv_export(dated, fixed[1:] + names + ["export_date"], f"{out}/csv/catalog_dated")
-    return dated
+    return _export_wide(crawl.tg_records, f"{out}/csv", export_day)
 
 
 def microdata_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole microdata catalog job; return the sorted wide table."""
-    return run_microdata_catalog(Crawl(spark, folder, MD_BOTH), new_run_dir(spark, "microdata"))
+    """Run the whole microdata catalog job from its seeds; return the sorted wide table."""
+    return run_microdata_catalog(Crawl(spark, folder, MD_BOTH, from_seeds=True), new_run_dir(spark, "microdata"))
 
 
 def tagged_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the whole tagged catalog job; return the sorted wide table."""
-    return run_tagged_catalog(Crawl(spark, folder, TG_BOTH), new_run_dir(spark, "tagged"))
+    """Run the whole tagged catalog job from its home pages and categories; return the sorted wide table."""
+    return run_tagged_catalog(Crawl(spark, folder, TG_BOTH + TG_HOME, from_seeds=True), new_run_dir(spark, "tagged"))
 
 
 def widen_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    """The sorted microdata catalog widened to one column per attribute key."""
-    crawl = Crawl(spark, folder, MD_BOTH)
-    products = crawl.md_sorted
-    wide, names = export.widen_attributes(products, export.attribute_key_order(products),
-                                          ["position", "product_url", "name", "price"])
-    return wide.toDF("position", "product_url", "name", "price",
-                     *[f"attr_{i:04d}" for i in range(len(names))])
+    """Both sorted catalogs with a place for every key of their layout; position -1 holds the keys."""
+    crawl = Crawl(spark, folder, MD_BOTH + TG_BOTH)
+    wide = []
+    for layout, products in ((MD, crawl.md_records), (TG, crawl.tg_records)):
+        order = records.key_order(products).checkpoint()
+        wide.append(records.with_header(records.widen(products, order), order)
+                    .select(F.lit(layout).alias("layout"), "position", "values"))
+    return wide[0].unionByName(wide[1])
 
 
 def write_json_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the microdata card records as JSON Lines and return the written lines."""
-    crawl = Crawl(spark, folder, MD_LIST)
+    """Write the records of both layouts at each stage as JSON Lines; return the written lines."""
+    crawl = Crawl(spark, folder, MD_BOTH + TG_BOTH)
     out = new_run_dir(spark, "json_snapshot")
-    entries = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("string").alias("value"))
-                        for c in MD_CARD_COLUMNS[2:]])
-    export.write_json_snapshot(crawl.md_cards, entries, out)
-    return spark.read.text(out)
+    _microdata_snapshots(crawl, f"{out}/layout={MD}")
+    _tagged_snapshots(crawl, f"{out}/layout={TG}")
+    return spark.read.text(out).select("layout", "stage", "value")
 
 
 def write_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the sorted wide microdata catalog as CSV and return the written lines."""
-    crawl = Crawl(spark, folder, MD_BOTH)
-    products = crawl.md_sorted
-    wide, names = export.widen_attributes(products, export.attribute_key_order(products),
-                                          ["position", "product_url", "name", "price"])
+    """Export both sorted wide catalogs as CSV, without and with a date; return the written lines."""
+    crawl = Crawl(spark, folder, MD_BOTH + TG_BOTH)
     out = new_run_dir(spark, "csv_export")
-    columns = ["product_url", "name", "price"] + names
-    export.write_csv_export(wide, columns, f"{out}/plain")
-    export.write_csv_export(export.stamp_export_date(wide), columns + ["export_date"], f"{out}/dated")
-    return spark.read.options(header="false", multiLine="true", escape='"').csv(f"{out}/plain")
+    for layout, products in ((MD, crawl.md_records), (TG, crawl.tg_records)):
+        _export_wide(products, f"{out}/layout={layout}")
+    return spark.read.text([f"{out}/layout={layout}/{kind}" for layout in (MD, TG) for kind in ("plain", "dated")])

@@ -32,10 +32,10 @@ def test_parse_number_table(spark):
                                                                                           1299.5]
 
 
-def _keys(spark, keys, reserved=(), prefix=None):
+def _keys(spark, keys, reserved=()):
     df = spark.createDataFrame([([(k, str(i)) for i, k in enumerate(keys)],)],
                                "e array<struct<key:string,value:string>>")
-    out = df.select(unique_keys(F.col("e"), list(reserved), prefix).alias("u")).first()["u"]
+    out = df.select(unique_keys(F.col("e"), list(reserved)).alias("u")).first()["u"]
     return [r["final_key"] for r in out], [r["value"] for r in out]
 
 
@@ -215,19 +215,6 @@ def test_walk_matches_a_python_bfs(spark, folder):
     assert got == want
 
 
-def test_csv_export_round_trip(spark, sf0001):
-    import pandas as pd
-    from tessera.plans import catalog
-    wide = catalog.widen_attributes(spark, sf0001)
-    lines = catalog.write_csv_export(spark, sf0001)
-    assert lines.count() == wide.count() + 1
-    frame = pd.DataFrame([r.asDict() for r in lines.collect()])
-    header = frame.iloc[0].tolist()
-    assert header[0] is None and header[1:4] == ["product_url", "name", "price"]
-    body = frame.iloc[1:]
-    assert sorted(int(x) for x in body["_c0"]) == list(range(wide.count()))
-
-
 def _bfs(starts, edges):
     from collections import deque
     out = {}

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import tempfile
+from collections import Counter
 
 import pytest
 
@@ -256,3 +258,71 @@ def test_extraction_summary_rounds_half_even(spark):
         df = spark.createDataFrame(rows, "detail_page_id bigint") if rows else \
             spark.range(0).select(F.lit(None).cast("bigint").alias("detail_page_id"))
         assert extraction_summary(df).first()["percent_done"] == pct
+
+
+def records_of(spark, crawl, name, ids):
+    found = {}
+    for row in sorted(getattr(catalog, name)(spark, crawl).collect(), key=lambda r: r["ord"]):
+        record = found.setdefault(tuple(row[k] for k in ids), [])
+        assert row["ord"] == len(record) + 1
+        record.append((row["field"], row["value"]))
+    return found
+
+
+def test_microdata_product_records(spark, crawl):
+    records = records_of(spark, crawl, "microdata_product_records", ["product_url"])
+    assert records == {(f"{MD}/p/1/",): [
+        ("list_url", f"{MD}/cat/"), ("list_title", "Каталог: X"), ("list_city", "Казань"), ("list_name", "One"),
+        ("list_price_text", " 10,50 "), ("list_price_attr", "10.50"), ("list_price_hidden", "10.50"),
+        ("list_price_older", "12"), ("list_discount", ""), ("list_meas", "шт"),
+        ("list_Size", "1:2"), ("list_sku_top_2", "New"), ("list_Артикул", "9"),
+        ("list_country", "RU"), ("list_weight", "2 kg"), ("list_sku_bottom_3", "x"), ("list_instock", "есть"),
+        ("url", f"{MD}/p/1-final/"), ("filename", "p/1-final.html"), ("city", "Казань"), ("breadcrumbs", "A > B > C"),
+        ("last_breadcrumb", "B"), ("name", "One & only"), ("price", "10.50"), ("price_text", " 10 "),
+        ("price_old", "12"), ("price_discount", "-5%"), ("meas", "1 шт"),
+        ("Описание Цвет", "red"), ("Описание Цвет_1", "blue"), ("Описание топ", "lead one"),
+        ("Описание текст", "desc bold"), ("price_1", "100"), ("Артикул", "777"), (" Вес ", "")]}
+
+
+def test_tagged_product_records(spark, crawl):
+    records = records_of(spark, crawl, "tagged_product_records", ["page_id", "card_pos"])
+    assert set(records) == {(107, 1), (107, 2), (107, 3), (108, 1)}
+    card = [("list_url", f"{TG}/cat/k9/?sortby=price_asc"), ("list_title", "Инструмент"), ("list_city", "Москва"),
+            ("prod_dom_url", "/t/1/"), ("prod_abs_url", f"{TG}/t/1/"), ("prod_list_name", "Дрель"),
+            ("prod_list_sku", "Арт. 9"), ("prod_list_price", "1 299"), ("prod_list_unit", "₽/шт."),
+            ("prod_list_old_price", ""), ("prod_list_old_unit", "")]
+    assert records[(107, 1)] == records[(107, 3)] == card + [
+        ("url", f"{TG}/t/1/"), ("filename", "t/1.html"), ("city", "Москва"), ("breadcrumbs", "Главная > Инструмент"),
+        ("last_breadcrumb", "Инструмент"), ("sku_text", "Арт. 1"), ("sku", "1"), ("name", "Дрель"),
+        ("availability", "В наличии"), ("price_view", "1299"), ("fract_view", ""), ("currency_view", "₽"),
+        ("unit_view", ""), ("price_new", ""), ("unit_new", ""), ("price_old", ""), ("unit_old", ""),
+        ("price", "1299"), ("priceCurrency", "RUB"), ("Цвет", "red"), ("name_1", "x")]
+    assert [key for key, _ in records[(108, 1)]] == [key for key, _ in card]
+
+
+def test_exports_of_both_layouts(spark, crawl):
+    wide = {(r["layout"], r["position"]): r["values"] for r in catalog.widen_attributes(spark, crawl).collect()}
+    records = records_of(spark, crawl, "microdata_product_records", ["product_url"])[(f"{MD}/p/1/",)]
+    assert list(zip(wide[("microdata", -1)], wide[("microdata", 0)])) == records
+    assert len(wide) == 2 + 1 + 4 and len({len(v) for k, v in wide.items() if k[0] == "tagged"}) == 1
+    # The catalog is sorted by article text; only the last card has no product page.
+    last = dict(zip(wide[("tagged", -1)], wide[("tagged", 1)]))
+    assert last["prod_list_name"] == "Шуруповёрт" and last["name"] is None
+
+    stages = [(r["layout"], r["stage"], json.loads(r["value"]))
+              for r in catalog.write_json_snapshot(spark, crawl).collect()]
+    assert Counter(stage[:2] for stage in stages) == {
+        ("microdata", "unsorted"): 1, ("microdata", "sorted"): 1, ("tagged", "list"): 4, ("tagged", "details"): 4}
+    assert all(record == dict(records) for layout, _, record in stages if layout == "microdata")
+
+
+def test_jobs_follow_seeds_and_page_limits(spark, crawl):
+    assert catalog.microdata_catalog(spark, crawl).count() == 2
+    assert catalog.tagged_catalog(spark, crawl).count() == 5
+    # Without the seed that has no page limit, only its first page counts.
+    limited = tempfile.mkdtemp(prefix="crawl-")
+    spark.read.parquet(f"{crawl}/captures.parquet").write.parquet(f"{limited}/captures.parquet")
+    spark.read.parquet(f"{crawl}/crawl_seeds.parquet").where("seed_id IN (3, 4)") \
+        .write.parquet(f"{limited}/crawl_seeds.parquet")
+    assert catalog.tagged_catalog(spark, limited).count() == 4
+    assert catalog.microdata_catalog(spark, limited).count() == 1
