@@ -18,7 +18,8 @@ from tessera.operators import messages as ops
 from tessera.session import new_run_dir
 from tessera.sources.messages import (read_message_stream, read_messages, read_payload_table,
                                       write_envelope_archive, write_topic)
-from tessera.streaming.archive import checkpointed_archive, read_archive, running_offsets
+from tessera.streaming.archive import (checkpointed_archive, read_archive, read_archived_messages,
+                                       running_offsets)
 
 DEFAULT_TOPIC = "edo.outbound.receipts"
 
@@ -30,9 +31,9 @@ def _log(folder: str) -> str:
 def archive_log(spark: SparkSession, source: str, out_dir: str, strict: bool = False,
                 glob: str | None = None) -> str:
     """Archive everything currently in the ``source`` folder of log Parquet files."""
-    query = checkpointed_archive(read_message_stream(spark, source, glob), f"{out_dir}/out",
-                                 f"{out_dir}/checkpoint", strict=strict)
-    query.awaitTermination()
+    for query in checkpointed_archive(read_message_stream(spark, source, glob), f"{out_dir}/out",
+                                      f"{out_dir}/checkpoint", strict=strict):
+        query.awaitTermination()
     return f"{out_dir}/out"
 
 
@@ -46,10 +47,17 @@ def archive_names(spark: SparkSession, folder: str) -> DataFrame:
     return ops.archive_names(read_messages(spark, _log(folder)))
 
 
-def route_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Route every received message; the routed rows are stored partitioned by route."""
+def route_messages(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Route every received message; the routed rows are stored partitioned by route.
+
+    With ``strict`` the first fatal error event fails the job.
+    """
     out = new_run_dir(spark, "routes")
-    ops.route_messages(read_messages(spark, _log(folder))).write.partitionBy("route").parquet(out)
+    routed = ops.route_messages(read_messages(spark, _log(folder)))
+    if strict:
+        fatal = F.raise_error(F.lit("fatal message in the topic log"))
+        routed = routed.withColumn("route", F.when(F.col("route") == "fatal", fatal).otherwise(F.col("route")))
+    routed.write.partitionBy("route").parquet(out)
     return spark.read.parquet(out).select("topic", "partition", "offset", "received_at",
                                           "route", "counted")
 
@@ -121,12 +129,37 @@ def archive_restart_check(spark: SparkSession, folder: str,
                     F.coalesce(F.col("copies"), F.lit(0).cast("bigint")).alias("copies")))
 
 
+def send_archive(spark: SparkSession, archive: str, topic: str, out_dir: str, sink: str = "parquet",
+                 target: str | None = None) -> DataFrame:
+    """Send the good messages of an archive to ``topic``, byte for byte and in the order of their offsets.
+
+    The outgoing rows are stored first, in one part per group of source
+    partitions, each sorted by offset; a rerun with the same ``out_dir`` sends
+    the same rows.  Sent and failed counts are added to ``<out_dir>/report``.
+    """
+    outgoing = f"{out_dir}/outgoing"
+    if not _is_complete(spark, outgoing):
+        source = ["source_topic", "source_partition", "source_offset"]
+        (read_archived_messages(spark, archive).withColumnsRenamed(dict(zip(["topic", "partition", "offset"], source)))
+         .select(*source, F.lit(topic).alias("topic"), "key", "value", "headers")
+         .repartition("source_topic", "source_partition").sortWithinPartitions(*source)
+         .write.mode("overwrite").parquet(outgoing))
+    rows = spark.read.parquet(outgoing)
+    _send_and_report(rows, out_dir, sink, target)
+    return rows
+
+
+def replay_archive(spark: SparkSession, folder: str, topic: str = "replayed") -> DataFrame:
+    """Archive the log, then send every good message of the archive to ``topic``; return the rows sent."""
+    run = new_run_dir(spark, "replay")
+    return send_archive(spark, archive_log(spark, folder, f"{run}/archive", glob="messages.parquet"), topic, run)
+
+
 def publish_messages(keyed: DataFrame, sink: str, target: str) -> int:
     """Send keyed (topic, key, value) rows and return how many were stored or acknowledged."""
     obs = Observation("publish")
     sent = keyed.observe(obs, F.count(F.lit(1)).alias("sent"))
-    write_topic(sent.select("topic", F.col("key").cast("binary").alias("key"), "value"),
-                sink, target)
+    write_topic(sent.withColumn("key", F.col("key").cast("binary")), sink, target)
     return int(obs.get.get("sent", 0))
 
 
@@ -150,11 +183,15 @@ def publish_payloads(payloads: DataFrame, topic: str, out_dir: str, sink: str =
         # What a stopped write has left is not visible to readers.
         ops.key_messages(payloads, topic).write.mode("append").parquet(keyed_path)
     keyed = spark.read.parquet(keyed_path)
-    counts = {"sent": 0, "failed": keyed.count()}
+    return _send_and_report(keyed, out_dir, sink, target)
+
+
+def _send_and_report(rows: DataFrame, out_dir: str, sink: str, target: str | None) -> dict[str, int]:
+    counts = {"sent": 0, "failed": rows.count()}
     try:
-        counts = {"sent": publish_messages(keyed, sink, target or f"{out_dir}/topic"), "failed": 0}
+        counts = {"sent": publish_messages(rows, sink, target or f"{out_dir}/topic"), "failed": 0}
     finally:
-        spark.createDataFrame([tuple(counts.values())], "sent bigint, failed bigint") \
+        rows.sparkSession.createDataFrame([tuple(counts.values())], "sent bigint, failed bigint") \
             .write.mode("append").parquet(f"{out_dir}/report")
     return counts
 

@@ -101,14 +101,14 @@ def read_payload_files(spark: SparkSession, folder: str, glob: str = "*") -> Dat
 
 
 def write_topic(messages: DataFrame, sink: str, path_or_servers: str) -> None:
-    """Send (topic, key, value) rows: to Kafka, or to a Parquet folder offline.
+    """Send (topic, key, value) rows, with ``headers`` if they have any: to Kafka, or to a Parquet folder offline.
 
     A failed send fails the write, so the job ends only when every row is
     stored or acknowledged.
     """
-    out = messages.select("topic", "key", "value")
+    out = messages.select(*[c for c in ("topic", "key", "value", "headers") if c in messages.columns])
     if sink == "kafka":
-        (out.write.format("kafka").option("kafka.bootstrap.servers", path_or_servers)
+        (out.write.format("kafka").option("kafka.bootstrap.servers", path_or_servers).option("includeHeaders", "true")
          .option("kafka.acks", "all").save())
     else:
         out.write.mode("append").parquet(path_or_servers)

@@ -1,18 +1,21 @@
 """Checkpointed, exactly-once archive of a topic log.
 
-Every micro-batch is written by :class:`ArchiveBatchWriter` into folders named
-by the batch id (one per output table), with overwrite.  A batch replayed
-after a crash therefore replaces its own partial output instead of adding to
-it, and the stream's checkpoint only advances once the batch is stored --
-a restart resumes at the first unarchived input without loss or repeats.
+A message can be delivered again, and an earlier delivery can arrive after a
+later one.  The stream therefore keeps the earliest delivery of every message
+as keyed state, and each micro-batch writes the messages that it has seen
+with what the state holds for them.  The last written row of a message is its
+earliest delivery, whatever batches the stream was cut into.  The work of a
+batch depends on its own messages, not on how much has been archived.
+
+Every batch is written into folders named by the batch id, with overwrite: a
+batch replayed after a crash replaces its own partial output, and a restart
+resumes at the first unarchived input without loss or repeats.
 
 Outputs under ``out_dir``:
 
-* ``archive``  -- one row per distinct message (route, archive name, text),
-                  partitioned by batch and route;
+* ``archive``  -- route, archive name, headers and text of each message;
 * ``raw``      -- raw key and value bytes (only when not null);
-* ``envelopes``-- one UTF-8 JSON envelope per archived message, by file name;
-* ``counted``  -- every (topic, partition, offset) counted as a good message;
+* ``envelopes``-- one UTF-8 JSON envelope per message, by file name;
 * ``offsets``  -- per batch, topic and partition: newly counted good
                   messages and the largest good offset; summing them gives
                   the running totals.
@@ -20,10 +23,7 @@ Outputs under ``out_dir``:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import messages as ops
@@ -32,93 +32,103 @@ from tessera.sources.messages import write_envelope_archive, write_payload_archi
 
 ARCHIVE_COLUMNS = ["topic", "partition", "offset", "received_at", "route", "name",
                    "key_text", "value_text"]
+# What tells archived messages apart; only error events have an ``event``.
+IDENTITY = ["topic", "partition", "offset", "event"]
+_DELIVERY = ["received_at", "key", "value", "timestamp", "timestampType", "headers", "error"]
+# State on disk, so that it may outgrow the executors' memory.
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def earliest_deliveries(messages: DataFrame) -> DataFrame:
+    """One row per distinct message of a table or stream: its earliest delivery.
+
+    Good messages are told apart by topic, partition and offset.  Error events
+    share placeholder offsets, so they differ by receive time and error too.
+    Deliveries of the same instant are ordered by their contents.
+    """
+    event = F.when(F.col("error").isNotNull(), F.struct("received_at", "error"))
+    return messages.withColumn("event", event).groupBy(*IDENTITY) \
+        .agg(F.min(F.struct(*_DELIVERY)).alias("first")).select(*IDENTITY, "first.*")
+
+
+def _route() -> Column:
+    return ops.route(F.col("error"), F.col("key"), F.col("value"))
 
 
-def _identity(df: DataFrame) -> DataFrame:
-    """Columns that identify an archived message: (topic, partition, offset) for good
-    messages; for an error event also its receive time and error record."""
-    ek = F.when(F.col("error").isNotNull(),
-                F.struct(F.col("received_at").alias("t"), F.col("error").alias("e")))
-    return df.withColumn("_ek", ek)
-
-
-@dataclass
-class ArchiveBatchWriter:
-    """``foreachBatch`` function writing one micro-batch of messages to the archive."""
-
-    out_dir: str
-    strict: bool = False
-
-    def _path(self, table: str, batch_id: int | None = None) -> str:
-        base = f"{self.out_dir}/{table}"
-        return base if batch_id is None else f"{base}/batch_id={batch_id}"
-
-    def _earlier(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-        """Rows earlier batches wrote to ``table`` (a replayed batch ignores its own)."""
-        try:
-            done = spark.read.parquet(self._path(table))
-        except AnalysisException:
-            return None
-        return done.filter(F.col("batch_id") != batch_id).drop("batch_id")
-
-    def _new_only(self, df: DataFrame, table: str, keys: list[str], batch_id: int) -> DataFrame:
-        done = self._earlier(df.sparkSession, table, batch_id)
-        if done is None:
-            return df
-        return df.join(done, [df[c].eqNullSafe(done[c]) for c in keys], "left_anti")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        firsts = self._new_only(_identity(ops.first_deliveries(batch)), "ids",
-                                ["topic", "partition", "offset", "_ek"], batch_id)
-        route = ops.route(F.col("error"), F.col("key"), F.col("value"))
-        if self.strict:
+def _write_archive(out_dir: str, strict: bool):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        route = _route()
+        if strict:
             route = F.when(route == "fatal",
                            F.raise_error(F.lit("fatal message in the topic log"))).otherwise(route)
-        key_text, _ = ops.utf8_text(F.col("key"))
-        value_text, _ = ops.utf8_text(F.col("value"))
-        new = (firsts.withColumn("route", route)
-               .withColumn("name", ops.archive_base(F.col("received_at")))
-               .withColumn("key_text", key_text).withColumn("value_text", value_text)
-               .checkpoint())
-        new.select("topic", "partition", "offset", "_ek").write.mode("overwrite") \
-            .parquet(self._path("ids", batch_id))
-        (new.select(*ARCHIVE_COLUMNS).write.mode("overwrite").partitionBy("route")
-         .parquet(self._path("archive", batch_id)))
-        write_payload_archive(ops.payload_parts(new), self._path("raw", batch_id), "overwrite")
+        rows = (batch.withColumn("route", route)
+                .withColumn("name", ops.archive_base(F.col("received_at")))
+                .withColumn("key_text", ops.utf8_text(F.col("key"))[0])
+                .withColumn("value_text", ops.utf8_text(F.col("value"))[0]).checkpoint())
+        (rows.select(*ARCHIVE_COLUMNS, "event", "headers")
+         .write.mode("overwrite").partitionBy("route").parquet(f"{out_dir}/archive/batch_id={batch_id}"))
+        write_payload_archive(ops.payload_parts(rows), f"{out_dir}/raw/batch_id={batch_id}", "overwrite")
         write_envelope_archive(
-            new.select(F.concat(F.col("name"), F.lit(".json")).alias("json_file"),
-                       *ops.ID_COLUMNS, ops.envelope().alias("envelope")),
-            self._path("envelopes", batch_id), "overwrite")
-        # Good-message totals count each ok offset once, whichever delivery was ok.
-        ok = (batch.filter((ops.route(F.col("error"), F.col("key"), F.col("value")) == "ok")
-                           & F.col("offset").isNotNull())
-              .select("topic", "partition", "offset").dropDuplicates())
-        ok = self._new_only(ok, "counted", ["topic", "partition", "offset"], batch_id).checkpoint()
-        ok.write.mode("overwrite").parquet(self._path("counted", batch_id))
-        (ok.groupBy("topic", "partition")
+            rows.select(F.concat("name", F.lit(".json")).alias("json_file"), *ops.ID_COLUMNS,
+                        ops.envelope().alias("envelope")),
+            f"{out_dir}/envelopes/batch_id={batch_id}", "overwrite")
+    return write
+
+
+def _write_offsets(out_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("topic", "partition")
          .agg(F.count(F.lit(1)).alias("good_messages"), F.max("offset").alias("max_offset"))
-         .write.mode("overwrite").parquet(self._path("offsets", batch_id)))
-        batch.unpersist()
+         .write.mode("overwrite").parquet(f"{out_dir}/offsets/batch_id={batch_id}"))
+    return write
 
 
 def checkpointed_archive(stream: DataFrame, out_dir: str, checkpoint: str,
-                         strict: bool = False, available_now: bool = True):
-    """Start archiving ``stream``; returns the running StreamingQuery.
+                         strict: bool = False, available_now: bool = True) -> list:
+    """Start archiving ``stream`` and counting its good messages; returns both running queries.
 
-    With ``available_now`` the query processes everything present and stops,
-    which is how a scheduled batch-style run consumes a topic.
+    With ``available_now`` they process everything present and stop, which is
+    how a scheduled batch-style run consumes a topic.
     """
-    checkpoint_root(stream.sparkSession)
-    writer = (stream.writeStream.foreachBatch(ArchiveBatchWriter(out_dir, strict))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    spark = stream.sparkSession
+    checkpoint_root(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
+    # Each good offset is counted once, whichever of its deliveries was readable.
+    counted = stream.filter((_route() == "ok") & F.col("offset").isNotNull()) \
+        .select("topic", "partition", "offset").dropDuplicates()
+    writers = [earliest_deliveries(stream).writeStream.outputMode("update").foreachBatch(_write_archive(out_dir, strict))
+               .option("checkpointLocation", f"{checkpoint}/archive"),
+               counted.writeStream.foreachBatch(_write_offsets(out_dir))
+               .option("checkpointLocation", f"{checkpoint}/offsets")]
+    return [(writer.trigger(availableNow=True) if available_now else writer).start() for writer in writers]
+
+
+def _final_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The archive without rows that an earlier delivery has replaced since."""
+    rows = spark.read.parquet(f"{out_dir}/archive")
+    kept = [c for c in rows.columns if c not in (*IDENTITY, "batch_id")]
+    return rows.groupBy(*IDENTITY).agg(F.max_by(F.struct(*kept), F.col("batch_id")).alias("last")) \
+        .select(*IDENTITY, "last.*")
 
 
 def read_archive(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every archived message row (all batches)."""
-    return spark.read.parquet(f"{out_dir}/archive").select(*ARCHIVE_COLUMNS)
+    """Every archived message once, as its earliest delivery."""
+    return _final_rows(spark, out_dir).select(*ARCHIVE_COLUMNS)
+
+
+def read_archived_messages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(topic, partition, offset, key, value, headers) of every archived message without an error, as it was received."""
+    ids = ["topic", "partition", "offset", "received_at"]
+    rows = _final_rows(spark, out_dir).filter(F.col("event").isNull())
+    raw = spark.read.parquet(f"{out_dir}/raw")
+    # A delivery that is archived again in a later batch has the same parts.
+    parts = raw.groupBy(*ids).agg(*[F.max_by(F.when(F.col("part") == part, F.col("bytes")),
+                                             F.when(F.col("part") == part, F.col("batch_id"))).alias(part)
+                                    for part in ("key", "value")])
+    same = F.lit(True)
+    for name in ids:
+        same &= rows[name].eqNullSafe(parts[name])
+    return rows.join(parts, same, "left").select(*[rows[c] for c in ids[:3]], "key", "value", "headers")
 
 
 def running_offsets(spark: SparkSession, out_dir: str) -> DataFrame:

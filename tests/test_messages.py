@@ -7,11 +7,13 @@ import json
 import re
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tessera.operators import messages as ops
 from tessera.plans import messages as plans
 from tessera.sources.messages import MESSAGE_SCHEMA
+from tessera.streaming import archive
 
 from .oracle import assert_same
 
@@ -104,3 +106,57 @@ def test_a_failed_publish_is_counted_and_sends_the_same_keys_again(spark, tmp_pa
     assert plans.publish_payloads(files, "t", out) == {"sent": 2, "failed": 0}
     assert {bytes(row.key).decode() for row in spark.read.parquet(f"{out}/topic").collect()} == keys
     assert {tuple(row) for row in spark.read.parquet(f"{out}/report").collect()} == {(0, 2), (2, 0)}
+
+
+def _delivery(offset, minute, key, topic="t", error=None, headers=None):
+    t = dt.datetime(2024, 1, 1, 0, minute)
+    return key, b"value " + (key or b""), topic, 0, offset, t, 0, headers, t, error
+
+
+def test_earliest_delivery_wins_however_the_stream_is_cut(spark, tmp_path):
+    # Deliveries and broker errors are made up for the test.
+    eof = (-191, False, "_PARTITION_EOF", False, "no more", False)
+    parts = [[_delivery(1, 5, b"late"), _delivery(2, 1, b"only"), _delivery(3, 2, b"first"), _delivery(9, 3, None, error=eof)],
+             [_delivery(1, 2, b"early"), _delivery(3, 9, b"again"), _delivery(9, 3, None, error=eof)],
+             [_delivery(1, 7, b"later"), _delivery(4, 8, b"\xff"), _delivery(9, 4, None, error=eof)]]
+    expected = [(1, "early"), (2, "only"), (3, "first"), (4, None), (9, None), (9, None)]
+    source, run = f"{tmp_path}/source", f"{tmp_path}/run"
+    for number, part in enumerate(parts):
+        _messages(spark, part).write.parquet(f"{source}/part={number}")
+        out = plans.archive_log(spark, source, run)
+    rows = archive.read_archive(spark, out).collect()
+    assert sorted((r.offset, r.key_text) for r in rows if r.key_text) == expected[:3]
+    assert sorted(r.offset for r in rows) == [offset for offset, _ in expected]
+    assert archive.running_offsets(spark, out).collect() == [("t", 0, 3, 4)]
+    whole = f"{tmp_path}/whole"
+    again = archive.read_archive(spark, plans.archive_log(spark, source, whole)).collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, rows))
+
+
+def test_replayed_messages_equal_the_archived_ones(spark, tmp_path):
+    # Messages are made up for the test: null and empty parts, repeated headers, and text that is not UTF-8.
+    headers = [("h", b"\xff"), ("h", None), ("a", b"")]
+    rows = [_delivery(k, k % 7, None if k % 5 == 0 else bytes([k]), f"t{k % 2}", headers=headers if k % 3 else None)
+            for k in range(40)]
+    rows.append(("k".encode(), None, "t0", 0, 90, None, None, [], dt.datetime(2024, 1, 1), None))
+    rows.append((b"", b"", "t0", 0, 91, None, None, [], dt.datetime(2024, 1, 1), None))
+    rows.append(_delivery(92, 1, None, error=(-1, True, "x", False, "x", False)))
+    _messages(spark, rows + rows[:10]).write.parquet(f"{tmp_path}/source")
+    out = plans.archive_log(spark, f"{tmp_path}/source", f"{tmp_path}/run")
+    sent = plans.send_archive(spark, out, "dest", f"{tmp_path}/send").collect()
+    found = sorted(repr((r.source_topic, r.source_offset, r.key, r.value, r.headers)) for r in sent)
+    assert found == sorted(repr((topic, offset, key, value,
+                                 None if heads is None else [Row(key=k, value=v) for k, v in heads]))
+                           for key, value, topic, _, offset, _, _, heads, *_ in rows[:-1])
+    again = plans.send_archive(spark, out, "dest", f"{tmp_path}/send").collect()
+    assert sorted(map(repr, again)) == sorted(map(repr, sent))
+    assert spark.read.parquet(f"{tmp_path}/send/topic").count() == 2 * len(sent)
+
+
+def test_strict_routing_stops_at_a_fatal_event(spark, tmp_path):
+    # The broker error is made up for the test.
+    _messages(spark, [_delivery(1, 1, b"k", error=(-150, True, "_FATAL", False, "x", False))]) \
+        .write.parquet(f"{tmp_path}/messages.parquet")
+    assert plans.route_messages(spark, str(tmp_path)).first()["route"] == "fatal"
+    with pytest.raises(Exception, match="fatal message"):
+        plans.route_messages(spark, str(tmp_path), strict=True)
