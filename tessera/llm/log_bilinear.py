@@ -31,13 +31,13 @@ from tessera.llm.word_hashes import find_words, text_slices
 FREQUENT = 128
 ENDINGS = 128
 OUTPUTS = FREQUENT + ENDINGS
-# Words whose counts go to every task, 16 bytes each; counts of all others are joined.
+# The most words whose counts go to every task, 16 bytes each; counts of all others are joined.
 COUNTED = 1 << 17
 DIRECTIONS = 16
 CONTEXT = 5
 NOISE = 64
 RATE = 0.05
-# Texts for the start that all tasks share.
+# About so many texts give the start that all tasks share.
 FIRST_TEXTS = 1000
 UNSEEN = 0.1
 
@@ -200,8 +200,17 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def summarise(times: DataFrame) -> Counts:
-    """The bounded part of a stored table of word counts that every task needs."""
-    top = times.orderBy(F.desc("n"), "word").limit(COUNTED).toPandas()
+    """The bounded part of a stored table of word counts that every task needs.
+
+    The counted words are all those that are frequent enough, with the lowest
+    step of frequency at which they are no more than ``COUNTED``.
+    """
+    step = F.floor(4 * F.log2("n")).alias("step")
+    sizes = times.groupBy(step).count().orderBy(F.desc("step")).collect()
+    lowest = min((row.step for row, upto in zip(sizes, np.cumsum([row["count"] for row in sizes])) if upto <= COUNTED),
+                 default=None)
+    top = times.where(step >= lowest if lowest is not None else F.lit(False)).toPandas() \
+        .sort_values(["n", "word"], ascending=[False, True])
     top["output"] = np.where(np.arange(len(top)) < FREQUENT, np.arange(len(top)), -1)
     groups = times.groupBy("ending").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).toPandas()
     group_times, group_words = (np.bincount(groups.ending, groups[name], ENDINGS).astype(np.int64)
@@ -247,14 +256,15 @@ def _trained_rows(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.Reco
 def fit_language_model(texts: DataFrame) -> LanguageModel:
     """Count and learn from every row of ``texts`` (text); a null text counts as empty.
 
-    A first model from at most ``FIRST_TEXTS`` texts is where all tasks begin;
+    A first model from about ``FIRST_TEXTS`` texts is where all tasks begin;
     then each reads its own texts once.  Repeated rows count each time.
     Without any text, all outputs are equally likely.
     """
     times = count_words(texts)
     counts = summarise(times)
     start = Training(LogBilinear(counts.shares()))
-    first = texts.select("text").orderBy(F.xxhash64("text"), "text").limit(FIRST_TEXTS).toArrow()["text"]
+    count = times.where(F.col("word") == int(END)).agg(F.sum("n")).first()[0] or 1
+    first = texts.select("text").sample(min(1.0, FIRST_TEXTS / count), seed=1).toArrow()["text"]
     _improve(start, counts, first.combine_chunks())
     shared = texts.sparkSession.sparkContext.broadcast((counts, start.model))
     learnt = texts.select("text").mapInArrow(partial(_trained_rows, shared=shared),

@@ -152,7 +152,7 @@ def with_proofs(leaves: DataFrame) -> DataFrame:
                  .withColumn("row", F.monotonically_increasing_id()))
     rounds = _grow(with_slots(rows).withColumnRenamed("leaf", "digest"))
     subroots = add_row_index(_tops(rounds[-1]).select("tree", "digest"), [F.col("tree")], name="slot")
-    above = _grow(subroots.select(F.lit("").alias("tree"), "slot", "digest", F.col("tree").alias("of")))
+    above = _grow(store(subroots.select(F.lit("").alias("tree"), "slot", "digest", F.col("tree").alias("of"))))
     nothing = F.array().cast("array<struct<before: string, after: string>>")
     last = _tops(above[-1]).select("tree", F.lit("").alias("subroot"), F.col("digest").alias("root"),
                                    nothing.alias("path"))
