@@ -17,14 +17,15 @@ WORD = r"[^\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A text is rejected where a share lies above the upper quartile by more than
+# A text is rejected where a measure lies above the upper quartile by more than
 # SPREADS times the distance between the quartiles, and by the margin at least.
 SPREADS = 3.0
 # Unusual texts may be most of a source and move its upper quartile, so the lowest
 # quarter of the texts bounds the threshold: the distance from the first tenth to
 # the lower quartile, so many times, reaches beyond the range of any usual spread.
 LOW_SPREADS = 25.0
-MARGINS = {"symbols_per_word": 0.1, "repeated_lines": 0.5}
+# Word lengths differ most between languages and sources, so there the quartile decides.
+MARGINS = {"symbols_per_word": 0.1, "repeated_lines": 0.5, "chars_per_word": 2.0}
 # Sources with fewer texts than this are judged in part by their whole language.
 MIN_TEXTS = 200
 
@@ -62,7 +63,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def thresholds(measured: DataFrame) -> DataFrame:
-    """(lang, source, most_<share>): the highest share still accepted in each language and source.
+    """(lang, source, most_<measure>): the highest value still accepted in each language and source.
 
     Texts that fail the base rules say nothing about what is usual; a source
     that has no others has no row.
@@ -89,7 +90,7 @@ def judge(docs: DataFrame) -> DataFrame:
 
     A text fails the base rules with under 50 words, or if more than half of
     its words lie in repeated windows of three; null, empty and blank texts do.
-    The others are kept unless a share is above the threshold of their language
+    The others are kept unless a measure is above the threshold of their language
     and source, where a null names a group of its own.  Repeated rows are
     judged alike and stay repeated; further columns are ignored.
     """
@@ -97,6 +98,7 @@ def judge(docs: DataFrame) -> DataFrame:
                    .drop("text").withColumns({
                        "symbols_per_word": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
                        "repeated_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
+                       "chars_per_word": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
                        "base_failed": (F.col("n_words") < MIN_WORDS)
                        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))}))
     limits = thresholds(counts).withColumnsRenamed({"lang": "_lang", "source": "_source"})

@@ -284,3 +284,16 @@ def test_empty_tables_stay_empty(docs):
 def test_checksum_of_ids_is_unsigned(docs):
     row = packing.packed_documents(docs.where("doc_id = 0")).first()
     assert row.ids_crc32 == zlib.crc32(bytes(4)) and row.length == 1
+
+
+def test_cutoffs_follow_the_habits_of_a_source(spark):
+    rng = random.Random(8)
+
+    def text(length):
+        return " ".join("".join(rng.choices("abcdefgh", k=length + rng.randint(-1, 1))) for _ in range(60))
+
+    docs = [(k, text(4 if k % 2 else 9), "en", "short" if k % 2 else "long") for k in range(600)]
+    docs += [(1000, text(9), "en", "short"), (1001, text(9), "en", "long")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")
+    judged = {row.doc_id: row.kept for row in quality_rules.judge(docs).collect()}
+    assert [doc_id for doc_id, kept in judged.items() if not kept] == [1000]
