@@ -123,8 +123,9 @@ def shared_profiles(texts: DataFrame) -> DataFrame:
     sets = store(texts.join(candidates, "key", "left_semi").dropDuplicates(["key"])
                  .mapInArrow(_set_rows, "key long, shingles array<long>"))
     rows = sets.select("key", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    return store(rows.join(counts, "shingle").groupBy("key", "size")
+    # A window counts in the one shuffle that also carries the rows.
+    return store(rows.withColumn("texts", F.expr("count(1) OVER (PARTITION BY shingle)")).where("texts > 1")
+                 .groupBy("key", "size")
                  .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
                  .where("4 * size(shared) >= 3 * size")
                  .select("key", "size", F.col("shared.shingle").alias("shared")))
