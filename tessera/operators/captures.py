@@ -88,6 +88,25 @@ def first_good_capture(classified: DataFrame) -> DataFrame:
                     F.col("_best").isNull().alias("exhausted")))
 
 
+def recrawl_list(needed: DataFrame, first_good: DataFrame, incomplete: DataFrame) -> DataFrame:
+    """Every needed page that was not read, or not completely, once: the work list of the next crawl.
+
+    ``needed``: (seed_id, layout, kind, request_url), with repeats where several
+    seeds or cards lead to a page; rows without a URL ask for nothing.
+    ``first_good``: see :func:`first_good_capture`.  ``incomplete``: (layout,
+    kind, request_url) of the pages whose good capture lacks required parts.
+    """
+    page = ["layout", "kind", "request_url"]
+    reason = (F.when(F.col("captures").isNull(), "never_fetched").when(F.col("exhausted"), "failed")
+              .when(F.col("lacking"), "incomplete"))
+    return (needed.filter(F.col("request_url").isNotNull())
+            .groupBy(*page).agg(F.count_distinct("seed_id").alias("seeds"))
+            .join(first_good, page, "left")
+            .join(incomplete.select(*page).distinct().withColumn("lacking", F.lit(True)), page, "left")
+            .withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .select(*page, "reason", F.coalesce("captures", F.lit(0).cast("bigint")).alias("fetches"), "seeds"))
+
+
 def good_pages(classified: DataFrame) -> DataFrame:
     """The first good capture of every requested URL, with its parsed fragments.
 
@@ -144,8 +163,8 @@ def walk_pagination(starts: DataFrame, good_lists: DataFrame, next_links: DataFr
     The link graph between good list pages is built once.  When no page has
     more than one distinct next link (the usual shape of pagination), every
     seed's pages lie on one path and :func:`_walk_by_doubling` finds them in
-    about log2(depth) rounds; otherwise :func:`_walk_by_levels` runs a
-    breadth-first search, one round per page of depth.
+    about log2(depth) rounds; otherwise :func:`_walk_by_chains` searches the
+    graph with its unbranched runs of pages drawn together.
     """
     checkpoint_root(starts.sparkSession)
     key = ["seed_id", "list_url"]
@@ -160,7 +179,7 @@ def walk_pagination(starts: DataFrame, good_lists: DataFrame, next_links: DataFr
              .select("layout", "list_url", "next_url").distinct().checkpoint())
     branching = (edges.groupBy("layout", "list_url").count()
                  .filter(F.col("count") > 1).limit(1).count() > 0)
-    visited = _walk_by_levels(first, edges) if branching else _walk_by_doubling(first, edges)
+    visited = _walk_by_chains(first, edges) if branching else _walk_by_doubling(first, edges)
     return (visited.join(gl, ["layout", "list_url"], "left")
             .select("seed_id", "list_url", F.col("page_no").cast("int").alias("page_no"),
                     "page_id"))
@@ -184,32 +203,67 @@ def pagination_depth(seeds: DataFrame, walk: DataFrame) -> DataFrame:
         F.col("next.page_no").alias("first_unread_page"), F.col("next.list_url").alias("first_unread_url"))
 
 
-def _walk_by_levels(first: DataFrame, edges: DataFrame) -> DataFrame:
-    """Breadth-first search: each round joins the newest level to the graph
-    and drops URLs the seed already reached (anti-join against all earlier
-    levels).  Every level is checkpointed, so later rounds read it as a plain
-    scan and the plan stays linear in the number of levels."""
-    key = ["seed_id", "list_url"]
-    level, levels = first, [first]
+def _page_chains(first: DataFrame, edges: DataFrame) -> DataFrame:
+    """(layout, list_url, head, offset): the pages that only continue an unbranched run, and where the run begins.
+
+    Such a page has one page before it, at most one after it, and is no seed's
+    first page.  Each points to the page before it; composing the pointers
+    with themselves reaches the run's head in about log2(length) rounds.
+    Closed circles have no head, and no seed leads into them.
+    """
+    page = ["layout", "list_url"]
+    branching = edges.groupBy(*page).count().filter(F.col("count") > 1)
+    chains = (edges.groupBy("layout", F.col("next_url").alias("page_url"))
+              .agg(F.count(F.lit(1)).alias("ways"), F.min("list_url").alias("head"))
+              .filter(F.col("ways") == 1)
+              .select("layout", F.col("page_url").alias("list_url"), "head", F.lit(1).alias("offset"))
+              .join(branching, page, "left_anti").join(first, page, "left_anti").checkpoint())
+    open_before = None
     while True:
-        seen = levels[0].select(*key)
-        for lv in levels[1:]:
-            seen = seen.unionByName(lv.select(*key))
-        nxt = (level.join(edges, ["layout", "list_url"])
-               .select("seed_id", "layout", F.col("next_url").alias("list_url"),
-                       (F.col("page_no") + 1).alias("page_no"), "max_pages")
-               .filter(F.col("max_pages").isNull() | (F.col("page_no") <= F.col("max_pages")))
-               .dropDuplicates(key)
-               .join(seen, key, "left_anti")
-               .checkpoint())
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
-        level = nxt
-    visited = levels[0]
-    for lv in levels[1:]:
-        visited = visited.unionByName(lv)
-    return visited
+        before = chains.select("layout", F.col("list_url").alias("head"), F.col("head").alias("far"),
+                               F.col("offset").alias("more"))
+        moved = chains.join(before, ["layout", "head"], "left").select(
+            *page, F.coalesce("far", "head").alias("head"),
+            (F.col("offset") + F.coalesce("more", F.lit(0))).alias("offset"), F.col("far").isNotNull().alias("moved")) \
+            .checkpoint()
+        still_open = moved.filter("moved").count()
+        # Only circles are left once a round brings no page to its head.
+        if still_open in (0, open_before):
+            return chains
+        chains, open_before = moved.drop("moved"), still_open
+
+
+def _walk_by_chains(first: DataFrame, edges: DataFrame) -> DataFrame:
+    """Shortest walks where some pages have several next pages.
+
+    Unbranched runs of pages shrink to single weighted steps, so the search
+    takes a round per branching on the way, not one per page of depth.  Each
+    round goes on only from pages that the last one reached sooner than
+    before; at the end every reached head brings the pages of its run.
+    """
+    page = ["layout", "list_url"]
+    chains = _page_chains(first, edges)
+    steps = (edges.join(chains.select("layout", F.col("list_url").alias("next_url")), ["layout", "next_url"], "left_anti")
+             .join(chains, page, "left")
+             .groupBy("layout", F.coalesce("head", "list_url").alias("list_url"), "next_url")
+             .agg((F.min(F.coalesce("offset", F.lit(0))) + 1).alias("step")).checkpoint())
+    allowed = F.col("max_pages").isNull() | (F.col("page_no") <= F.col("max_pages"))
+    known = first.select("seed_id", *page, "page_no", "max_pages")
+    newest = known
+    while not newest.isEmpty():
+        ahead = newest.join(steps, page).select(
+            "seed_id", "layout", F.col("next_url").alias("list_url"),
+            (F.col("page_no") + F.col("step")).alias("page_no"), "max_pages").filter(allowed)
+        merged = (known.withColumn("was", F.col("page_no"))
+                  .unionByName(ahead.withColumn("was", F.lit(None).cast("int")))
+                  .groupBy("seed_id", *page)
+                  .agg(F.min("page_no").alias("page_no"), F.max("max_pages").alias("max_pages"), F.min("was").alias("was"))
+                  .checkpoint())
+        newest = merged.filter(F.col("was").isNull() | (F.col("page_no") < F.col("was"))).drop("was")
+        known = merged.drop("was")
+    inside = known.withColumnRenamed("list_url", "head").join(chains, ["layout", "head"]).select(
+        "seed_id", *page, (F.col("page_no") + F.col("offset")).alias("page_no"), "max_pages").filter(allowed)
+    return known.unionByName(inside)
 
 
 def _walk_by_doubling(first: DataFrame, edges: DataFrame) -> DataFrame:

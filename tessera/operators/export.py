@@ -24,6 +24,26 @@ def stamp_export_date(df: DataFrame, day: dt.date | None = None) -> DataFrame:
     return df.withColumn("export_date", F.lit(day) if day else F.current_date())
 
 
+def catalog_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Products that differ between two exports: new ones, vanished ones and changed prices.
+
+    Both hold (layout, product_url, price_value).  Products are matched by
+    layout and URL; rows without a URL are left out, and a product that an
+    export lists several times counts once, at its lowest price.  A missing
+    price differs from any number, but not from another missing one.
+    """
+    product = ["layout", "product_url"]
+
+    def side(export: DataFrame, name: str) -> DataFrame:
+        return (export.filter(F.col("product_url").isNotNull()).groupBy(*product)
+                .agg(F.min("price_value").alias(f"{name}_price")).withColumn(f"in_{name}", F.lit(True)))
+
+    change = (F.when(F.col("in_old").isNull(), "new").when(F.col("in_new").isNull(), "gone")
+              .when(~F.col("old_price").eqNullSafe(F.col("new_price")), "price"))
+    return (side(old, "old").join(side(new, "new"), product, "full").withColumn("change", change)
+            .filter(F.col("change").isNotNull()).select(*product, "change", "old_price", "new_price"))
+
+
 def write_json_snapshot(records: DataFrame, path: str, record: str = "record") -> None:
     """JSON Lines, one object per record holding only the keys it has, non-ASCII unescaped."""
     (records.select(F.to_json(F.map_from_entries(record), {"ignoreNullFields": "false"}).alias("value"))

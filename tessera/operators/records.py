@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.text import strip_unicode
 from tessera.operators.ordering import add_row_index
 
 ENTRIES = "array<struct<key:string,value:string>>"
@@ -83,3 +84,19 @@ def with_header(wide: DataFrame, order: DataFrame, position: str = "position") -
     header = order.agg(F.sort_array(F.collect_list(F.struct("column_order", "key"))).alias("_keys")) \
         .select(F.lit(-1).cast("long").alias(position), F.col("_keys.key").alias("values"))
     return header.unionByName(wide.select(F.col(position).cast("long").alias(position), "values"))
+
+
+def value_profile(attributes: DataFrame) -> DataFrame:
+    """Per source and attribute key: products that have it, its distinct values, and how often it comes out empty.
+
+    ``attributes``: (source, key, value, page_id, card_pos); a product is a card,
+    or a page where ``card_pos`` is null.  It counts once for each key, and as
+    empty if any of its values is null or only white space.  A high share of
+    empty products shows an extraction that no longer fits the pages.
+    """
+    product = F.struct("page_id", "card_pos")
+    empty = F.coalesce(strip_unicode(F.col("value")), F.lit("")) == ""
+    return (attributes.groupBy("source", "key")
+            .agg(F.count_distinct(product).alias("products"), F.count_distinct("value").alias("distinct_values"),
+                 F.count_distinct(F.when(empty, product)).alias("empty_products"))
+            .withColumn("empty_share", F.col("empty_products") / F.col("products")))

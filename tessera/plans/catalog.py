@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.numbers import parse_grouped_number, parse_number
+from tessera.functions.numbers import parse_grouped_number, parse_number, shown_amount
 from tessera.functions.urls import strip_fragment
 from tessera.operators import captures as cap
 from tessera.operators import export, microdata as md, records, tagged as tg
@@ -499,6 +499,54 @@ def crawl_coverage(spark: SparkSession, folder: str) -> DataFrame:
                       ("list_pages", "unread_list_pages", "cards", "products", "products_read")]))
 
 
+def recrawl_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Home, list and product pages that the seeds need and that were not read completely, with the reason."""
+    crawl = Crawl(spark, folder, ALL)
+    homes = crawl.seeds.filter(F.col("layout") == TG).select(
+        "seed_id", "layout", F.lit("home").alias("kind"), F.col("url").alias("request_url"))
+    walk = crawl.walk.checkpoint()
+    lists = walk.join(crawl.seeds.select("seed_id", "layout"), "seed_id").select(
+        "seed_id", "layout", F.lit("list").alias("kind"), F.col("list_url").alias("request_url"))
+    linked = crawl.all_cards().select("page_id", "layout", F.lit("product").alias("kind"),
+                                      strip_fragment(F.col("product_url")).alias("request_url")).distinct()
+    products = walk.select("seed_id", "page_id").join(linked, "page_id").drop("page_id")
+    incomplete = crawl.tg_valid.filter(~F.col("valid")).select(
+        F.lit(TG).alias("layout"), F.lit("product").alias("kind"), "request_url")
+    return cap.recrawl_list(homes.unionByName(lists).unionByName(products), crawl.first_good, incomplete)
+
+
+def attribute_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many products have each attribute of either layout, and how often its value is missing."""
+    crawl = Crawl(spark, folder, MD_BOTH + TG_PRODUCT)
+    md_lists, md_products = crawl.good_of(MD, "list"), crawl.good_of(MD, "product")
+    sources = {"label": md.card_label_attrs(md_lists), "footer": md.card_positional_attrs(md_lists),
+               "overview": md.overview_attrs(md_products), "specs": md.spec_table_attrs(md_products),
+               "definition": tg.definition_list_attrs(crawl.good_of(TG, "product"))}
+    parts = [attrs.select(F.lit(source).alias("source"), "key", "value", "page_id",
+                          F.col("card_pos") if "card_pos" in attrs.columns else F.lit(None).cast("int").alias("card_pos"))
+             for source, attrs in sources.items()]
+    return records.value_profile(export.combine_catalogs(*parts))
+
+
+def product_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product of both layouts once, with its first card and the amount that its price shows."""
+    first = F.min_by(F.struct("card_pos", "price"), F.struct("card_page_id", "card_pos"))
+    return (combined_catalog(spark, folder).filter(F.col("product_url").isNotNull())
+            .groupBy("layout", "product_url").agg(first.alias("first"))
+            .select("layout", "product_url", "first.card_pos", shown_amount(F.col("first.price")).alias("price_value")))
+
+
+def write_price_export(products: DataFrame, path: str, day: dt.date | None = None) -> None:
+    """Store (layout, product_url, price_value) under the date of the export, for later comparison."""
+    (export.stamp_export_date(products.select("layout", "product_url", "price_value"), day)
+     .write.mode("errorifexists").parquet(path))
+
+
+def compare_price_exports(spark: SparkSession, old: str, new: str) -> DataFrame:
+    """What changed between two stored price exports."""
+    return export.catalog_changes(spark.read.parquet(old), spark.read.parquet(new))
+
+
 # ---------------------------------------------------------------------------
 # End-to-end jobs with exports
 # ---------------------------------------------------------------------------

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import messages as ops
-from tessera.session import new_run_dir
-from tessera.sources.messages import (read_message_stream, read_messages, read_payload_table,
+from tessera.session import checkpoint_root, new_run_dir
+from tessera.sources.messages import (read_message_stream, read_messages, read_payload_stream, read_payload_table,
                                       write_envelope_archive, write_topic)
 from tessera.streaming.archive import (checkpointed_archive, read_archive, read_archived_messages,
                                        running_offsets)
@@ -196,6 +196,23 @@ def _send_and_report(rows: DataFrame, out_dir: str, sink: str, target: str | Non
     return counts
 
 
+def publish_new_files(spark: SparkSession, source: str, topic: str, out_dir: str, sink: str = "parquet",
+                      target: str | None = None, glob: str = "*") -> None:
+    """Publish the files that ``source`` has gained since the last run with the same ``out_dir``, then stop.
+
+    The stream's checkpoint remembers which files were sent.  The keyed rows
+    of each batch are stored before sending, so a batch that is repeated after
+    a crash sends its files under the same keys.
+    """
+    checkpoint_root(spark)
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        publish_payloads(batch, topic, f"{out_dir}/batches/batch_id={batch_id}", sink, target or f"{out_dir}/topic")
+
+    (read_payload_stream(spark, source, glob).writeStream.foreachBatch(send)
+     .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination())
+
+
 def publish_files(spark: SparkSession, folder: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Publish every payload file of the listing to ``topic``; return the keyed rows sent."""
     out = new_run_dir(spark, "publish")

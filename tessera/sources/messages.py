@@ -100,6 +100,17 @@ def read_payload_files(spark: SparkSession, folder: str, glob: str = "*") -> Dat
                      .alias("modificationTime"), "length", "content")
 
 
+def read_payload_stream(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """Watch ``folder`` for payload files; each new file is one row with its whole content.
+
+    Spark's file sources pass over files of length zero, so those give no row.
+    """
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    df = (spark.readStream.format("binaryFile").schema(schema).option("pathGlobFilter", glob)
+          .option("recursiveFileLookup", "true").load(folder))
+    return df.withColumn("modificationTime", F.col("modificationTime").cast("timestamp_ntz"))
+
+
 def write_topic(messages: DataFrame, sink: str, path_or_servers: str) -> None:
     """Send (topic, key, value) rows, with ``headers`` if they have any: to Kafka, or to a Parquet folder offline.
 

@@ -230,6 +230,43 @@ def _bfs(starts, edges):
     return out
 
 
+def _walk(spark, starts, edges):
+    """The walk over made-up pages named by number; pages without links count as read too."""
+    pages = sorted({u for u in edges} | {v for vs in edges.values() for v in vs} | {u for _, u, _ in starts})
+    ids = {u: i for i, u in enumerate(pages)}
+    good = spark.createDataFrame([("m", u, ids[u]) for u in pages], "layout string, request_url string, page_id bigint")
+    links = spark.createDataFrame([(ids[u], v) for u, vs in edges.items() for v in vs], "page_id bigint, target_url string")
+    first = spark.createDataFrame([(s, "m", u, m) for s, u, m in starts],
+                                  "seed_id bigint, layout string, list_url string, max_pages int")
+    rows = cap.walk_pagination(first, good, links).collect()
+    found = {(r["seed_id"], r["list_url"]): r["page_no"] for r in rows}
+    assert len(rows) == len(found)
+    return found
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_walk_on_random_graphs(spark, seed):
+    import random
+    rng = random.Random(seed)
+    pages = [f"p{i}" for i in range(60)]
+    # Mostly one next page, some none or several, so runs, merges, circles and branches all occur.
+    edges = {u: rng.sample(pages, rng.choice([0, 1, 1, 1, 1, 1, 2, 3])) for u in pages}
+    edges |= {f"run{i}": [f"run{i + 1}"] for i in range(20)} | {"p0": ["run0", "p1"], "run20": ["p2"]}
+    edges |= {"ring1": ["ring2"], "ring2": ["ring3"], "ring3": ["ring1"]}
+    starts = [(1, "p0", None), (2, "run7", None), (3, "ring2", None), (4, "p0", 6), (5, rng.choice(pages), 9), (6, "p5", None)]
+    assert _walk(spark, starts, edges) == _bfs(starts, edges)
+
+
+def test_one_branching_page_does_not_slow_a_deep_walk(spark, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+    stored, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, *args: stored.append(1) or checkpoint(df, *args))
+    edges = {f"u{i}": [f"u{i + 1}"] for i in range(3000)} | {"u1500": ["u1501", "side"]}
+    starts = [(1, "u0", None), (2, "u0", 2000)]
+    assert _walk(spark, starts, edges) == _bfs(starts, edges)
+    assert len(stored) < 30
+
+
 @pytest.mark.parametrize("branching", [False, True])
 def test_walk_on_small_graphs(spark, branching):
     # A chain with a cycle back to its start, a dead end, and (optionally)

@@ -250,6 +250,20 @@ def test_reports(spark, crawl):
     assert stats[("microdata", "list")]["retried"] == 1
 
 
+def test_recrawl_list(spark, crawl):
+    work = rows_of(spark, crawl, "recrawl_list", ["request_url"])
+    assert {url: (r["kind"], r["reason"], r["fetches"], r["seeds"]) for url, r in work.items()} == {
+        f"{MD}/p/2/": ("product", "never_fetched", 0, 1), f"{MD}/p/3/": ("product", "failed", 1, 1),
+        f"{TG}/t/4/": ("product", "failed", 1, 1)}
+
+
+def test_attribute_value_profile(spark, crawl):
+    profile = rows_of(spark, crawl, "attribute_value_profile", ["source", "key"])
+    assert profile[("label", "list_Size")]["products"] == 1
+    assert profile[("specs", " Вес ")]["empty_share"] == 1
+    assert {source for source, _ in profile} == {"label", "footer", "overview", "specs", "definition"}
+
+
 def test_extraction_summary_rounds_half_even(spark):
     from pyspark.sql import functions as F
     from tessera.operators.tagged import extraction_summary

@@ -160,3 +160,20 @@ def test_strict_routing_stops_at_a_fatal_event(spark, tmp_path):
     assert plans.route_messages(spark, str(tmp_path)).first()["route"] == "fatal"
     with pytest.raises(Exception, match="fatal message"):
         plans.route_messages(spark, str(tmp_path), strict=True)
+
+
+def test_only_new_files_are_published(spark, tmp_path):
+    source, out = tmp_path / "files", str(tmp_path / "run")
+    source.mkdir()
+    # Made-up payloads: one is empty and gives no message, one is no text.
+    contents = {"a.bin": b"\xff\x00", "b.bin": b"", "c.bin": "письмо".encode()}
+    for name in ("a.bin", "b.bin"):
+        (source / name).write_bytes(contents[name])
+    plans.publish_new_files(spark, str(source), "out", out)
+    first = {bytes(r["key"]): bytes(r["value"]) for r in spark.read.parquet(f"{out}/topic").collect()}
+    assert list(first.values()) == [contents["a.bin"]]
+    (source / "c.bin").write_bytes(contents["c.bin"])
+    for _ in range(2):
+        plans.publish_new_files(spark, str(source), "out", out)
+    later = {bytes(r["key"]): bytes(r["value"]) for r in spark.read.parquet(f"{out}/topic").collect()}
+    assert len(later) == 2 and first.items() < later.items() and contents["c.bin"] in later.values()
