@@ -28,6 +28,11 @@ def _log(folder: str) -> str:
     return f"{folder.rstrip('/')}/messages.parquet"
 
 
+def _log_stream(folder: str) -> str:
+    """The stored log as a file pattern: a stream reads one file or a folder of part files by it, a plain path only a folder."""
+    return f"{folder.rstrip('/')}/{{messages.parquet}}"
+
+
 def archive_log(spark: SparkSession, source: str, out_dir: str, strict: bool = False,
                 glob: str | None = None) -> str:
     """Archive everything currently in the ``source`` folder of log Parquet files."""
@@ -87,7 +92,7 @@ def write_payload_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Run the checkpointed archive stream over the log and return the archived rows."""
-    out = archive_log(spark, folder, new_run_dir(spark, "archive"), glob="messages.parquet")
+    out = archive_log(spark, _log_stream(folder), new_run_dir(spark, "archive"))
     return read_archive(spark, out)
 
 

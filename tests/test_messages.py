@@ -153,6 +153,13 @@ def test_replayed_messages_equal_the_archived_ones(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/send/topic").count() == 2 * len(sent)
 
 
+def test_a_log_of_several_part_files_is_archived_whole(spark, tmp_path):
+    # Messages are made up for the test.
+    _messages(spark, [_delivery(k, k, b"k") for k in range(6)]).repartition(3).write.parquet(f"{tmp_path}/messages.parquet")
+    folder = str(tmp_path)
+    assert sorted(r.offset for r in plans.archive_topic(spark, folder).collect()) == list(range(6))
+
+
 def test_strict_routing_stops_at_a_fatal_event(spark, tmp_path):
     # The broker error is made up for the test.
     _messages(spark, [_delivery(1, 1, b"k", error=(-150, True, "_FATAL", False, "x", False))]) \
