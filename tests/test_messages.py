@@ -158,6 +158,7 @@ def test_a_log_of_several_part_files_is_archived_whole(spark, tmp_path):
     _messages(spark, [_delivery(k, k, b"k") for k in range(6)]).repartition(3).write.parquet(f"{tmp_path}/messages.parquet")
     folder = str(tmp_path)
     assert sorted(r.offset for r in plans.archive_topic(spark, folder).collect()) == list(range(6))
+    assert plans.offset_summary(spark, folder).collect() == [("t", 0, 6, 6)]
 
 
 def test_strict_routing_stops_at_a_fatal_event(spark, tmp_path):
