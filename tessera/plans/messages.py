@@ -157,7 +157,7 @@ def send_archive(spark: SparkSession, archive: str, topic: str, out_dir: str, si
 def replay_archive(spark: SparkSession, folder: str, topic: str = "replayed") -> DataFrame:
     """Archive the log, then send every good message of the archive to ``topic``; return the rows sent."""
     run = new_run_dir(spark, "replay")
-    return send_archive(spark, archive_log(spark, folder, f"{run}/archive", glob="messages.parquet"), topic, run)
+    return send_archive(spark, archive_log(spark, _log_stream(folder), f"{run}/archive"), topic, run)
 
 
 def publish_messages(keyed: DataFrame, sink: str, target: str) -> int:

@@ -159,6 +159,7 @@ def test_a_log_of_several_part_files_is_archived_whole(spark, tmp_path):
     folder = str(tmp_path)
     assert sorted(r.offset for r in plans.archive_topic(spark, folder).collect()) == list(range(6))
     assert plans.offset_summary(spark, folder).collect() == [("t", 0, 6, 6)]
+    assert sorted(r.source_offset for r in plans.replay_archive(spark, folder).collect()) == list(range(6))
 
 
 def test_strict_routing_stops_at_a_fatal_event(spark, tmp_path):
