@@ -7,11 +7,14 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tessera.functions.html import TEXT_SEP, Selector, parse_html, select
+from tessera.functions.html import TEXT_SEP, Selector, parse_html, select, to_xml
 from tessera.functions.xpath import read_fields
 from tessera.operators import captures as cap
 from tessera.operators import microdata as md
+from tessera.operators import tagged as tg
 from tessera.operators.html_fragments import FRAGMENT_TYPE, html_fragments
+from tessera.plans import catalog
+from tessera.sources.catalog import CAPTURE_SCHEMA, SEED_SCHEMA
 
 
 def test_pages_stored_together_are_read_by_many_tasks(spark):
@@ -49,3 +52,33 @@ def test_archive_path_splits_each_url_once(spark):
     pages = spark.createDataFrame([], "page_id long, fetched_at timestamp, status int, url string, html string")
     plan = cap.archive_paths(pages)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("([^:/?#]+)") == 9
+
+
+def test_plain_tags_read_like_any_other_spelling():
+    # Both pages are made up for the test; the second writes the same tags in other ways.
+    plain = '<div class="a" id=""><p>one<br>two</p><script>"</p>"</script><title>t</title><a href="/x" hidden>b</a></div>'
+    other = "<DIV class='a' id=''  ><P >one<BR >two</P ><script >\"</p>\"</script ><title >t</title ><A href='/x' hidden=''>b</A ></DIV >"
+    assert to_xml(parse_html(plain)) == to_xml(parse_html(other))
+
+
+def test_fields_are_read_before_captures_are_chosen(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([], CAPTURE_SCHEMA).write.parquet(f"{tmp_path}/captures.parquet")
+    spark.createDataFrame([], SEED_SCHEMA).write.parquet(f"{tmp_path}/crawl_seeds.parquet")
+    plans = {}
+
+    def watch(module, name):
+        read = getattr(module, name)
+
+        def watched(pages, *args, **kwargs):
+            plans[name] = pages._jdf.queryExecution().optimizedPlan().toString()
+            return read(pages, *args, **kwargs)
+
+        monkeypatch.setattr(module, name, watched)
+
+    for module, name in ((md, "microdata_cards"), (md, "microdata_details"), (md, "breadcrumbs"), (tg, "tagged_cards"),
+                         (tg, "with_page_fields"), (cap, "unique_archive_paths")):
+        watch(module, name)
+    crawl = catalog.Crawl(spark, str(tmp_path), catalog.ALL)
+    assert crawl.md_records.isEmpty() and crawl.tg_records.isEmpty()
+    assert len(plans) == 6
+    assert not [name for name, plan in plans.items() if "Join" in plan or "regexp" in plan]
