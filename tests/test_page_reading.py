@@ -8,11 +8,13 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tessera.functions.html import TEXT_SEP, Selector, parse_html, select, to_xml
+from tessera.functions.keys import unique_keys
 from tessera.functions.xpath import read_fields
 from tessera.operators import captures as cap
 from tessera.operators import microdata as md
 from tessera.operators import tagged as tg
 from tessera.operators.html_fragments import FRAGMENT_TYPE, html_fragments
+from tessera.operators.records import ENTRIES
 from tessera.plans import catalog
 from tessera.sources.catalog import CAPTURE_SCHEMA, SEED_SCHEMA
 
@@ -61,6 +63,14 @@ def test_plain_tags_read_like_any_other_spelling():
     assert to_xml(parse_html(plain)) == to_xml(parse_html(other))
 
 
+def test_reserved_names_are_worked_out_once(spark):
+    rows = spark.createDataFrame([([("a", "1"), ("a", "2"), ("b", "3")], ["a_1", "b"])],
+                                 f"entries {ENTRIES}, names array<string>")
+    named = rows.select(unique_keys(F.col("entries"), F.reverse("names")).alias("e"))
+    assert [e["final_key"] for e in named.first()["e"]] == ["a", "a_2", "b_1"]
+    assert named._jdf.queryExecution().analyzed().toString().count("reverse(") == 1
+
+
 def test_fields_are_read_before_captures_are_chosen(spark, tmp_path, monkeypatch):
     spark.createDataFrame([], CAPTURE_SCHEMA).write.parquet(f"{tmp_path}/captures.parquet")
     spark.createDataFrame([], SEED_SCHEMA).write.parquet(f"{tmp_path}/crawl_seeds.parquet")
