@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tessera.functions.html import TEXT_SEP, Selector, parse_html, select, to_xml
+from tessera.functions.html import NO_PART, NODE_SEP, TEXT_SEP, TOP, Selector, parse_html, select, to_xml
 from tessera.functions.keys import unique_keys
 from tessera.functions.xpath import read_fields
 from tessera.operators import captures as cap
@@ -50,6 +50,25 @@ def test_texts_of_parts():
     assert [text for *_, text in found] == ["a&binc", "", f"a&binc{TEXT_SEP}c", TEXT_SEP]
 
 
+def test_first_parts_attributes_and_separate_texts():
+    page = parse_html("<div id=a><p>one<b>two</b></p><p>three</p><i x=1>in</i><i x=2></i></div><u></u>")
+    found = select(page, {
+        "parts": Selector("div", (("id", "eq", "a"),), texts=(
+            Selector("i", first=True, attr="x"), Selector("i", first=True, attr="y"), Selector("s", first=True),
+            Selector("p", leading=True, nodes=True), Selector("b", parent=TOP), Selector("b", ancestor=Selector("p")))),
+        "above": Selector("b", climb=2, strict=True, texts=(Selector("i"),)),
+        "too_high": Selector("u", climb=2, strict=True)})
+    assert {name: text.split(TEXT_SEP) for name, _, _, text in found} == {
+        "parts": ["1", NO_PART, NO_PART, f"one{NODE_SEP}two", "", "two"], "above": ["in"]}
+
+
+def test_product_pages_are_not_stored_whole(spark):
+    rows = spark.createDataFrame([(i, layout, "product", "u", "u", 1, 200, None, f"<p>{'long text ' * 100}</p>") for i, layout
+                                  in enumerate((catalog.MD, catalog.TG))], CAPTURE_SCHEMA)
+    stored = cap.parse_captures(rows, {pair: catalog.SELECTORS[pair] for pair in catalog.MD_PRODUCT + catalog.TG_PRODUCT})
+    assert [row["kept"] for row in stored.select((F.length(F.to_json("fragments")) < 1000).alias("kept")).collect()] == [True] * 2
+
+
 def test_archive_path_splits_each_url_once(spark):
     pages = spark.createDataFrame([], "page_id long, fetched_at timestamp, status int, url string, html string")
     plan = cap.archive_paths(pages)._jdf.queryExecution().optimizedPlan().toString()
