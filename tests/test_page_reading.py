@@ -69,6 +69,24 @@ def test_product_pages_are_not_stored_whole(spark):
     assert [row["kept"] for row in stored.select((F.length(F.to_json("fragments")) < 1000).alias("kept")).collect()] == [True] * 2
 
 
+def test_list_pages_are_not_stored_whole(spark):
+    rows = spark.createDataFrame([(i, layout, "list", "u", "u", 1, 200, None, f"<p>{'long text ' * 100}</p>") for i, layout
+                                  in enumerate((catalog.MD, catalog.TG))], CAPTURE_SCHEMA)
+    stored = cap.parse_captures(rows, {pair: catalog.SELECTORS[pair] for pair in catalog.MD_LIST + catalog.TG_LIST})
+    assert [row["kept"] for row in stored.select((F.length(F.to_json("fragments")) < 1000).alias("kept")).collect()] == [True] * 2
+
+
+def test_parts_above_and_below_a_match():
+    page = parse_html("<div><i>far</i><p><b k=1>x</b><b k=2><u>a</u><u>b</u></b><a href='/y' href='/z'>link</a></p></div>")
+    second = Selector("b", (("k", "in", ("2", "3")),), first=True, climb=1, down=(("u", 2),))
+    found = select(page, {
+        "a": Selector("a", texts=(TOP, second, Selector("b", first=True, climb=1, down=(("u", 1),)),
+                                  Selector("i", first=True, climb=1), Selector("i", first=True, climb=2))),
+        "href": Selector("a", attr="href"), "none": Selector("b", attr="href")})
+    assert [(name, text.split(TEXT_SEP)) for name, _, _, text in found] == [
+        ("a", ["link", "b", NO_PART, NO_PART, "far"]), ("href", ["/y"])]
+
+
 def test_archive_path_splits_each_url_once(spark):
     pages = spark.createDataFrame([], "page_id long, fetched_at timestamp, status int, url string, html string")
     plan = cap.archive_paths(pages)._jdf.queryExecution().optimizedPlan().toString()
