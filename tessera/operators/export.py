@@ -59,8 +59,8 @@ def csv_line(values: Column) -> Column:
     return F.array_join(F.transform(values, cell), ",")
 
 
-def write_csv_export(wide: DataFrame, path: str, position: str = "position") -> None:
-    """CSV part files in order, with a header line first and a leading unnamed index column.
+def csv_lines(wide: DataFrame, position: str = "position") -> DataFrame:
+    """The catalog as CSV lines in order, with a header line first and a leading unnamed index column.
 
     ``wide`` holds a position, an array ``values``, the header as the row at
     position -1, and any further columns, which come last under their names.
@@ -70,10 +70,14 @@ def write_csv_export(wide: DataFrame, path: str, position: str = "position") ->
 
     index = F.when(F.col(position) >= 0, F.col(position).cast("string"))
     extra = [cells(column) for column in wide.columns if column not in (position, "values")]
-    lines = wide.select(position, csv_line(F.concat(F.array(index), "values", F.array(*extra).cast("array<string>")))
-                        .alias("value"))
-    (lines.repartitionByRange(position).sortWithinPartitions(position).select("value")
-     .write.mode("errorifexists").text(path))
+    # Sorting by range reads its input twice, so the lines are made after it.
+    return wide.repartitionByRange(position).sortWithinPartitions(position) \
+        .select(csv_line(F.concat(F.array(index), "values", F.array(*extra).cast("array<string>"))).alias("value"))
+
+
+def write_csv_export(wide: DataFrame, path: str, position: str = "position") -> None:
+    """Store the :func:`csv_lines` of a catalog as part files in order."""
+    csv_lines(wide, position).write.mode("errorifexists").text(path)
 
 
 def write_page_archive(pages: DataFrame, path: str, run_ts: dt.datetime) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import shown_amount
 from tessera.operators import records
-from tessera.operators.export import stamp_export_date, write_csv_export
+from tessera.operators.export import csv_lines, stamp_export_date, write_csv_export
 
 SCHEMA = f"position long, record {records.ENTRIES}"
 
@@ -72,3 +72,11 @@ def test_shown_amounts(spark):
              "нет": None, None: None, "5": 5, "1.2.3": None, "٣": None}
     found = spark.createDataFrame([(text,) for text in cases], "text string").select("text", shown_amount(F.col("text")))
     assert dict(map(tuple, found.collect())) == cases
+
+
+def test_csv_lines_are_made_after_sorting(spark):
+    wide = spark.createDataFrame([(1, ["x", None]), (-1, ["a", "b,c"]), (0, ["1", "2"])], "position long, values array<string>")
+    lines = csv_lines(wide)
+    assert [row["value"] for row in lines.collect()] == [',a,"b,c"', "0,1,2", "1,x,"]
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("array_join") < plan.index("RepartitionByExpression")
